@@ -29,6 +29,6 @@ def age_in_years(birthday_text: Column, as_of: str) -> Column:
 
     Leap years are ignored on purpose; an unparsable birthday gives 0.
     """
-    born = F.try_to_date(birthday_text, F.lit("yyyy-MM-dd"))
+    born = F.try_to_date(birthday_text, "yyyy-MM-dd")
     days = F.datediff(F.to_date(F.lit(as_of)), born)
     return F.coalesce((days / F.lit(365)).cast("int"), F.lit(0))
