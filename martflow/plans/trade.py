@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from martflow.operators import changes as ch
 from martflow.operators import orders as od
 from martflow.session import use_utc
 from martflow.sources import tables
+from martflow.sources.stage import stage
+from martflow.streaming.joins import outer_join_streams as join_streams
 
 
 @dataclass
@@ -20,10 +22,15 @@ class Trade:
     changes: DataFrame
     rules: DataFrame
     routed: DataFrame
+    _state: DataFrame | None = field(default=None, repr=False)
 
     @property
     def state(self) -> DataFrame:
-        return ch.upsert_dimensions(ch.dimension_records(self.routed, ch.dimension_definitions(self.rules)))
+        """The dimension state after the whole feed, stored once and shared by every lookup."""
+        if self._state is None:
+            state = ch.upsert_dimensions(ch.dimension_records(self.routed, ch.dimension_definitions(self.rules)))
+            self._state = stage(state, "dimension-state")
+        return self._state
 
     @property
     def orders(self) -> DataFrame:
@@ -39,10 +46,11 @@ class Trade:
 
 
 def trade(spark: SparkSession, data_dir: str) -> Trade:
+    """Captured and routed changes; the routed facts are stored once for the later joins."""
     use_utc(spark)
     changes = ch.capture_changes(tables.change_feeds(spark, data_dir))
     rules = tables.rule_changes(spark, data_dir)
-    return Trade(changes, rules, ch.route_changes(changes, rules))
+    return Trade(changes, rules, stage(ch.route_changes(changes, rules), "routed-changes"))
 
 
 def wide_orders(t: Trade, how: str = "inner", as_of: str = od.AGE_AS_OF) -> DataFrame:
@@ -117,3 +125,23 @@ def fill_missing_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
                                  for c in wide.columns])
     partial_order = wide.select("detail_id", *[c for c in order_side], *[F.lit(None).alias(c) for c in line_side])
     return od.fill_missing(partial_line, partial_order)
+
+
+def outer_join_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and order lines as two keyed streams, fully outer-joined within ten seconds.
+
+    Orders whose lines arrive more than ten seconds away, and lines without such an
+    order, come out once with the other side null.
+    """
+    t = trade(spark, data_dir)
+    orders = t.orders.select(F.col("id").alias("order_id"), "total_amount", F.col("create_time").alias("t"))
+    lines = t.lines.select("order_id", F.col("id").alias("detail_id"), "sku_id", F.col("create_time").alias("t"))
+    joined = join_streams(orders, lines, "order_id", "t", "10 seconds")
+    return joined.select(
+        F.coalesce("l_order_id", "r_order_id").alias("order_id"),
+        F.col("l_total_amount").alias("total_amount"),
+        F.col("l_t").alias("order_time"),
+        F.col("r_detail_id").alias("detail_id"),
+        F.col("r_sku_id").alias("sku_id"),
+        F.col("r_t").alias("line_time"),
+    )
