@@ -17,7 +17,9 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 FACT_SINK, DIMENSION_SINK = "kafka", "hbase"
 DEFAULT_PK = "id"
 
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+
+def empty_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
@@ -47,7 +49,7 @@ def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
         "database",
         "table",
         "type",
-        F.when(F.col("type") == DELETE, EMPTY_MAP).otherwise(without_nulls(F.col("after"))).alias("data"),
+        F.when(F.col("type") == DELETE, empty_map()).otherwise(without_nulls(F.col("after"))).alias("data"),
         without_nulls(F.col("before")).alias("before"),
         "ts_ms",
     )
