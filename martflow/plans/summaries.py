@@ -109,8 +109,3 @@ def search_words_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_words(spark, data_dir, SEARCH_DICTIONARY).select("seq", "pos", "word")
 
 
-__all__ = [
-    "visitor_stats", "visitor_stats_daily", "product_stats", "product_stats_daily", "province_stats",
-    "province_stats_line_amount", "province_stats_daily", "keyword_stats", "keyword_stats_daily",
-    "search_words_dictionary",
-]
