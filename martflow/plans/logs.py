@@ -98,7 +98,7 @@ good AS (
     SELECT seq, line FROM parsed
     WHERE is_object AND json_type(line, '$.common') = 'OBJECT' AND json_type(line, '$.ts') IN ('BIGINT', 'UBIGINT')
 ),
-lines AS (
+log_rows AS (
     SELECT seq,
            CASE WHEN coalesce(json_type(line, '$.start'), 'NULL') <> 'NULL' THEN 'start' ELSE 'page' END AS kind,
            line->>'$.common.mid' AS mid, line->>'$.common.uid' AS uid, line->>'$.common.is_new' AS claimed,
@@ -121,7 +121,7 @@ events AS (
                           OVER (PARTITION BY mid ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) = 1
                      THEN '1' ELSE '0' END
                 ELSE claimed END AS is_new
-    FROM lines
+    FROM log_rows
 ),
 pages AS (SELECT * FROM events WHERE kind = 'page'),
 entries AS (SELECT * FROM pages WHERE last_page_id IS NULL OR last_page_id = '')"""
@@ -160,13 +160,13 @@ ARCHIVE_RAW_LOG_SQL = "SELECT seq, CAST(received_at AS DATE) AS dt, line FROM lo
 NEW_FLAG_FIRST_DAY_SQL = f"""WITH {PARSED_CTE},
 first_day AS (
     SELECT mid, CAST(to_timestamp(arg_min(ts, (ts, seq)) / 1000) AS DATE) AS d
-    FROM lines WHERE claimed = '1' AND mid IS NOT NULL GROUP BY mid
+    FROM log_rows WHERE claimed = '1' AND mid IS NOT NULL GROUP BY mid
 )
 SELECT l.seq, l.mid, l.claimed,
        CASE WHEN l.claimed = '1' AND l.mid IS NOT NULL THEN
             CASE WHEN CAST(to_timestamp(l.ts / 1000) AS DATE) = f.d THEN '1' ELSE '0' END
             ELSE l.claimed END AS is_new
-FROM lines l LEFT JOIN first_day f USING (mid)"""
+FROM log_rows l LEFT JOIN first_day f USING (mid)"""
 
 ENTRY_PAGES_SQL = f"WITH {PARSED_CTE} SELECT seq, mid, is_new, page_id, ts FROM entries"
 

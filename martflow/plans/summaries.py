@@ -109,3 +109,165 @@ def search_words_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_words(spark, data_dir, SEARCH_DICTIONARY).select("seq", "pos", "word")
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# ---------------------------------------------------------------------------
+
+
+def _window(ms: str, size_ms: int) -> str:
+    """Window start of an epoch-millisecond expression, as a timestamp."""
+    return f"make_timestamp((({ms}) // {size_ms}) * {size_ms} * 1000)"
+
+
+TEN_SECONDS_MS = 10_000
+DAY_MS = 86_400_000
+
+VISITOR_ROWS_CTE = f"""{log_jobs.PARSED_CTE},
+visitors AS (
+    SELECT * FROM entries WHERE mid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY mid, CAST(to_timestamp(ts / 1000) AS DATE) ORDER BY ts, seq) = 1
+),
+bounced AS (
+    SELECT e.* FROM entries e
+    WHERE NOT EXISTS (SELECT 1 FROM pages f WHERE f.mid = e.mid AND NOT (f.last_page_id IS NULL OR f.last_page_id = '')
+                      AND f.ts >= e.ts AND f.ts < e.ts + 10000)
+),
+visitor_rows AS (
+    SELECT ts, vc, ch, ar, is_new, 0 AS uv, 1 AS pv,
+           CASE WHEN last_page_id IS NULL OR last_page_id = '' THEN 1 ELSE 0 END AS sv, 0 AS uj,
+           coalesce(during_time, 0) AS dur FROM pages
+    UNION ALL SELECT ts, vc, ch, ar, is_new, 1, 0, 0, 0, 0 FROM visitors
+    UNION ALL SELECT ts, vc, ch, ar, is_new, 0, 0, 0, 1, 0 FROM bounced
+)"""
+
+
+def _visitor_sql(size_ms: int) -> str:
+    stt = _window("ts", size_ms)
+    return f"""WITH {VISITOR_ROWS_CTE}
+SELECT {stt} AS stt, {stt} + to_milliseconds({size_ms}) AS edt, vc, ch, ar, is_new,
+       CAST(sum(uv) AS BIGINT) AS uv_ct, CAST(sum(pv) AS BIGINT) AS pv_ct, CAST(sum(sv) AS BIGINT) AS sv_ct,
+       CAST(sum(uj) AS BIGINT) AS uj_ct, CAST(sum(dur) AS BIGINT) AS dur_sum, min(ts) AS ts
+FROM visitor_rows GROUP BY ALL"""
+
+
+VISITOR_STATS_SQL = _visitor_sql(TEN_SECONDS_MS)
+VISITOR_STATS_DAILY_SQL = _visitor_sql(DAY_MS)
+
+PRODUCT_ROWS_CTE = f"""{log_jobs.PARSED_CTE}, {trade_jobs.TRADE_CTES},
+displays AS (
+    SELECT p.ts, unnest(CAST(json_extract(p.line, '$.displays') AS JSON[])) AS e
+    FROM pages p WHERE p.n_displays > 0
+),
+payment_rows AS (
+    SELECT w.sku_id, w.order_id, w.split_total_amount, p.create_time AS payment_time
+    FROM payments p JOIN wide w
+      ON p.order_id = w.order_id AND w.create_time BETWEEN p.create_time - INTERVAL 15 MINUTE AND p.create_time
+    WHERE p.id IS NOT NULL AND p.create_time IS NOT NULL
+),
+fact_rows AS (
+    SELECT sink_table, TRY_CAST(data['sku_id'] AS BIGINT) AS sku_id, TRY_CAST(data['order_id'] AS BIGINT) AS order_id,
+           TRY_CAST(data['refund_amount'] AS DECIMAL(16,2)) AS refund_amount, data['appraise'] AS appraise,
+           epoch_ms(try_strptime(data['create_time'], '%Y-%m-%d %H:%M:%S')) AS ms
+    FROM routed WHERE sink_table IN ('dwd_favor_info', 'dwd_cart_info', 'dwd_order_refund_info', 'dwd_comment_info')
+),
+product_rows AS (
+    SELECT TRY_CAST(CASE WHEN regexp_full_match(e->>'$.item', '-?[0-9]+') THEN e->>'$.item' END AS BIGINT) AS sku_id,
+           ts AS ms, 'display' AS kind, NULL::BIGINT AS order_id, 0 AS n, 0::DECIMAL(16,2) AS amount
+    FROM displays WHERE e->>'$.item_type' = 'sku_id'
+    UNION ALL
+    SELECT TRY_CAST(CASE WHEN regexp_full_match(item, '-?[0-9]+') THEN item END AS BIGINT), ts, 'click', NULL, 0, 0
+    FROM pages WHERE page_id = 'good_detail' AND item_type = 'sku_id'
+    UNION ALL
+    SELECT sku_id, ms, CASE sink_table WHEN 'dwd_favor_info' THEN 'favor' WHEN 'dwd_cart_info' THEN 'cart'
+                               WHEN 'dwd_order_refund_info' THEN 'refund'
+                               ELSE CASE WHEN appraise = '1201' THEN 'good_comment' ELSE 'comment' END END,
+           order_id, 0, coalesce(refund_amount, 0)
+    FROM fact_rows
+    UNION ALL
+    SELECT sku_id, epoch_ms(create_time), 'order', order_id, sku_num, total_amount FROM wide
+    UNION ALL
+    SELECT sku_id, epoch_ms(payment_time), 'payment', order_id, 0, split_total_amount FROM payment_rows
+)"""
+
+
+def _product_sql(size_ms: int) -> str:
+    stt = _window("ms", size_ms)
+    return f"""WITH {PRODUCT_ROWS_CTE},
+grouped AS (
+    SELECT {stt} AS stt, sku_id,
+           count(*) FILTER (WHERE kind = 'display') AS display_ct,
+           count(*) FILTER (WHERE kind = 'click') AS click_ct,
+           count(*) FILTER (WHERE kind = 'favor') AS favor_ct,
+           count(*) FILTER (WHERE kind = 'cart') AS cart_ct,
+           coalesce(sum(n) FILTER (WHERE kind = 'order'), 0) AS order_sku_num,
+           coalesce(sum(amount) FILTER (WHERE kind = 'order'), 0) AS order_amount,
+           count(DISTINCT order_id) FILTER (WHERE kind = 'order') AS order_ct,
+           coalesce(sum(amount) FILTER (WHERE kind = 'payment'), 0) AS payment_amount,
+           count(DISTINCT order_id) FILTER (WHERE kind = 'payment') AS paid_order_ct,
+           count(DISTINCT order_id) FILTER (WHERE kind = 'refund') AS refund_order_ct,
+           coalesce(sum(amount) FILTER (WHERE kind = 'refund'), 0) AS refund_amount,
+           count(*) FILTER (WHERE kind IN ('comment', 'good_comment')) AS comment_ct,
+           count(*) FILTER (WHERE kind = 'good_comment') AS good_comment_ct,
+           min(ms) AS ts
+    FROM product_rows WHERE sku_id IS NOT NULL AND ms IS NOT NULL GROUP BY ALL
+)
+SELECT g.stt, g.stt + to_milliseconds({size_ms}) AS edt, g.sku_id, k.sku_name, k.sku_price, k.spu_id, s.spu_name,
+       k.tm_id, t.tm_name, k.category3_id, c.category3_name,
+       g.display_ct, g.click_ct, g.favor_ct, g.cart_ct, CAST(g.order_sku_num AS BIGINT) AS order_sku_num,
+       CAST(g.order_amount AS DECIMAL(26,2)) AS order_amount, g.order_ct,
+       CAST(g.payment_amount AS DECIMAL(26,2)) AS payment_amount, g.paid_order_ct, g.refund_order_ct,
+       CAST(g.refund_amount AS DECIMAL(26,2)) AS refund_amount, g.comment_ct, g.good_comment_ct, g.ts
+FROM grouped g JOIN skus k ON g.sku_id = k.k_id JOIN spus s ON k.spu_id = s.s_id
+JOIN tms t ON k.tm_id = t.t_id JOIN c3s c ON k.category3_id = c.c_id"""
+
+
+PRODUCT_STATS_SQL = _product_sql(TEN_SECONDS_MS)
+PRODUCT_STATS_DAILY_SQL = _product_sql(DAY_MS)
+
+
+def _province_sql(size_ms: int, line_amounts: bool = False) -> str:
+    stt = _window("epoch_ms(create_time)", size_ms)
+    amount = "split_total_amount" if line_amounts else "total_amount"
+    count = "count(DISTINCT order_id)" if line_amounts else "count(*)"
+    return f"""WITH {trade_jobs.TRADE_CTES}
+SELECT {stt} AS stt, {stt} + to_milliseconds({size_ms}) AS edt, province_id, province_name, province_area_code,
+       province_iso_code, province_3166_2_code, CAST(sum({amount}) AS DECIMAL(26,2)) AS order_amount,
+       {count} AS order_count
+FROM wide GROUP BY ALL"""
+
+
+PROVINCE_STATS_SQL = _province_sql(TEN_SECONDS_MS)
+PROVINCE_STATS_LINE_AMOUNT_SQL = _province_sql(TEN_SECONDS_MS, line_amounts=True)
+PROVINCE_STATS_DAILY_SQL = _province_sql(DAY_MS)
+
+# Non-Han letters or decimal digits in runs, or one Han character.
+WORD_RE2 = r"(?:[^\P{L}\p{Han}]|\p{Nd})+|\p{Han}"
+
+
+def _dictionary_re2(words) -> str:
+    ordered = sorted(words, key=lambda w: (-len(w), w))
+    return r"(?:[^\P{L}\p{Han}]|\p{Nd})+|" + "|".join(ordered) + r"|\p{Han}"
+
+
+def _keyword_sql(size_ms: int) -> str:
+    stt = _window("(ts // 1000) * 1000", size_ms)
+    return f"""WITH {log_jobs.PARSED_CTE},
+words AS (
+    SELECT ts, unnest(list_transform(regexp_extract_all(item, '{WORD_RE2}'), lambda w: lower(w))) AS keyword
+    FROM pages WHERE last_page_id = 'search' AND item IS NOT NULL
+)
+SELECT keyword, count(*) AS ct, 'SEARCH' AS source, {stt} AS stt, {stt} + to_milliseconds({size_ms}) AS edt
+FROM words GROUP BY ALL"""
+
+
+KEYWORD_STATS_SQL = _keyword_sql(TEN_SECONDS_MS)
+KEYWORD_STATS_DAILY_SQL = _keyword_sql(DAY_MS)
+
+SEARCH_WORDS_DICTIONARY_SQL = f"""WITH {log_jobs.PARSED_CTE},
+found AS (
+    SELECT seq, list_transform(regexp_extract_all(item, '{_dictionary_re2(SEARCH_DICTIONARY)}'), lambda w: lower(w)) AS ws
+    FROM pages WHERE last_page_id = 'search' AND item IS NOT NULL
+)
+SELECT seq, CAST(unnest(range(1, len(ws) + 1)) AS INTEGER) AS pos, unnest(ws) AS word FROM found"""
