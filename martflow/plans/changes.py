@@ -284,3 +284,13 @@ SELECT TRY_CAST(id AS BIGINT) AS cart_id, TRY_CAST(image['user_id'] AS BIGINT) A
 FROM latest WHERE type <> 'delete' AND TRY_CAST(id AS BIGINT) IS NOT NULL"""
 
 CHANGES_PER_TABLE_SQL = f'WITH {CAPTURED_CTE} SELECT "table", count(*) AS n FROM captured GROUP BY ALL'
+
+READ_SQL_DIMENSION_SQL = (
+    f"WITH {CAPTURED_CTE}, {RULE_VERSIONS_CTE}, {ROUTED_CTE}, {DDL_CTE}, {DIM_CELLS_CTE}, state AS (WITH "
+    + STATE_SELECT.format(records="dim_records").strip()
+    + """)
+SELECT id, data['spu_id'] AS spuId, data['price'] AS price, data['sku_name'] AS skuName, data['sku_desc'] AS skuDesc,
+       data['weight'] AS weight, data['tm_id'] AS tmId, data['category3_id'] AS category3Id,
+       data['create_time'] AS createTime
+FROM state WHERE sink_table = 'dim_sku_info'"""
+)
