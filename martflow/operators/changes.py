@@ -32,7 +32,7 @@ def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
     """
     parts = F.split(F.col("topic"), r"\.")
     typed = (
-        raw.dropDuplicates(["seq"])
+        one_per_seq(raw)
         .select(
             "seq",
             parts.getItem(1).alias("database"),
@@ -55,11 +55,21 @@ def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
     )
 
 
+def one_per_seq(raw: DataFrame) -> DataFrame:
+    """One record per feed position; redelivered copies are exact, so any copy will do.
+
+    The record is carried as one struct through a single hash aggregation on ``seq``,
+    which is cheaper than de-duplicating column by column.
+    """
+    others = [c for c in raw.columns if c != "seq"]
+    return raw.groupBy("seq").agg(F.first(F.struct(*others)).alias("r")).select("seq", "r.*")
+
+
 def changes_without_data(raw: DataFrame, database: str = "shop") -> DataFrame:
     """Records set aside by :func:`capture_changes`: non-deletes without an after image."""
     parts = F.split(F.col("topic"), r"\.")
     return (
-        raw.dropDuplicates(["seq"])
+        one_per_seq(raw)
         .select("seq", parts.getItem(1).alias("database"), parts.getItem(2).alias("table"), "op", "after")
         .filter((F.col("database") == database) & (F.col("op") != "d") & F.col("after").isNull())
         .select("seq", "table", F.lit("capture").alias("stage"), F.lit("no after image").alias("reason"))
@@ -89,7 +99,7 @@ def rule_versions(rule_feed: DataFrame) -> DataFrame:
     ``deleted`` marks the delete records; ``sink_pk`` falls back to ``id``.
     """
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    rules = rule_feed.dropDuplicates(["seq"]).select("seq", "ts_ms", (F.col("op") == "d").alias("deleted"), image.alias("image"))
+    rules = one_per_seq(rule_feed).select("seq", "ts_ms", (F.col("op") == "d").alias("deleted"), image.alias("image"))
     cols = [F.col("image").getItem(f).alias(f) for f in RULE_FIELDS if f != "sink_pk"]
     pk = F.col("image").getItem("sink_pk")
     return rules.select(
@@ -144,7 +154,7 @@ def match_rules(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
     The rule table is small configuration data; it is broadcast after a size check, so
     the large, skewed change stream is never shuffled by table name.
     """
-    rules = broadcast_if_small(rule_intervals(rule_feed)).alias("r")
+    rules = broadcast_if_small(rule_intervals(rule_feed), bound=rule_feed).alias("r")
     c = changes.alias("c")
     cond = (
         (F.col("c.table") == F.col("r.source_table"))
@@ -205,9 +215,12 @@ def dimension_definitions(rule_feed: DataFrame) -> DataFrame:
     )
 
 
-def dimension_records(routed: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Routed dimension records with their key ``data[pk]`` and the table's column list."""
-    defs = broadcast_if_small(definitions)
+def dimension_records(routed: DataFrame, definitions: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Routed dimension records with their key ``data[pk]`` and the table's column list.
+
+    ``bound`` is the rule feed the definitions come from; its size bounds theirs.
+    """
+    defs = broadcast_if_small(definitions, bound=bound)
     dims = routed.filter(F.col("sink_type") == DIMENSION_SINK)
     keyed = dims.join(defs, "sink_table").select(
         "sink_table", "seq", "data", "columns", F.expr("data[pk]").alias("id")
@@ -246,7 +259,7 @@ def upsert_dimensions(records: DataFrame) -> DataFrame:
 def dimension_state(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
     """Current content of every dimension table; deletes never remove a row."""
     routed = route_changes(changes, rule_feed)
-    return upsert_dimensions(dimension_records(routed, dimension_definitions(rule_feed)))
+    return upsert_dimensions(dimension_records(routed, dimension_definitions(rule_feed), rule_feed))
 
 
 def dimension_deletes(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
@@ -258,7 +271,9 @@ def dimension_deletes(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
     rules = rule_versions(rule_feed).filter(
         ~F.col("deleted") & (F.col("operate_type") == INSERT) & (F.col("sink_type") == DIMENSION_SINK)
     )
-    rules = broadcast_if_small(rules.select("source_table", "sink_table", F.col("ts_ms").alias("rule_ms"))).alias("r")
+    rules = broadcast_if_small(
+        rules.select("source_table", "sink_table", F.col("ts_ms").alias("rule_ms")), bound=rule_feed
+    ).alias("r")
     deletes = changes.filter(F.col("type") == DELETE).select(
         "seq", "table", "ts_ms", F.col("before").getItem("id").alias("id")
     ).filter(F.col("id").isNotNull()).alias("d")
@@ -273,7 +288,7 @@ def dimension_deletes(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
 def dimension_state_with_deletes(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
     """As :func:`dimension_state`, but a source delete removes the key; later changes start afresh."""
     routed = route_changes(changes, rule_feed)
-    records = dimension_records(routed, dimension_definitions(rule_feed))
+    records = dimension_records(routed, dimension_definitions(rule_feed), rule_feed)
     deletes = dimension_deletes(changes, rule_feed)
     after_delete = records.join(deletes, ["sink_table", "id"], "left").filter(
         F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))

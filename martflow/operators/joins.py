@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 SMALL_TABLE_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    The row count is measured first (one cheap job over a small configuration table);
-    beyond ``max_rows`` the frame is returned unmarked and the join shuffles instead.
+    The rows of ``bound`` (default ``df`` itself) are counted first; ``bound`` is a frame
+    known to have at least as many rows as ``df``, such as the stored table ``df`` is
+    derived from, whose count Spark answers from file footers. Beyond ``max_rows`` the
+    frame is returned unmarked and the join shuffles instead.
     """
-    n = df.count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -9,16 +9,22 @@ from martflow.operators import logs as lg
 from martflow.operators import visitors as vs
 from martflow.session import use_utc
 from martflow.sources import tables
+from martflow.sources.stage import stage
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return lg.parse_lines(tables.log_lines(spark, data_dir).select("seq", "line"))
+    return lg.parse_lines(tables.spread(tables.log_lines(spark, data_dir).select("seq", "line")))
+
+
+def good_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable events, parsed once and stored: the flag repair reads them twice."""
+    return stage(lg.good_lines(parsed_lines(spark, data_dir)), "good-log-lines")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good lines with the default new-device repair applied."""
-    return lg.repair_new_flag(lg.good_lines(parsed_lines(spark, data_dir)))
+    return lg.repair_new_flag(good_lines(spark, data_dir))
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def archive_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_flag_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-device repair that keeps a device new for its whole first claiming day."""
-    repaired = lg.repair_new_flag_first_day(lg.good_lines(parsed_lines(spark, data_dir)))
+    repaired = lg.repair_new_flag_first_day(good_lines(spark, data_dir))
     return repaired.select("seq", "mid", "claimed", "is_new")
 
 

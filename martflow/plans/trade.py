@@ -29,7 +29,7 @@ class Trade:
     def state(self) -> DataFrame:
         """The dimension state after the whole feed, stored once and shared by every lookup."""
         if self._state is None:
-            state = ch.upsert_dimensions(ch.dimension_records(self.routed, ch.dimension_definitions(self.rules)))
+            state = ch.upsert_dimensions(ch.dimension_records(self.routed, ch.dimension_definitions(self.rules), self.rules))
             self._state = stage(state, "dimension-state")
         return self._state
 

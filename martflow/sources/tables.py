@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks; CPU-heavy parsing
+    after it would then run on a few cores. A large table split into many files keeps
+    its scan partitions and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_LINES)
 
