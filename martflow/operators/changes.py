@@ -30,20 +30,22 @@ def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
     a non-delete without an after image is dropped (see :func:`changes_without_data`).
     Null-valued entries are left out of both images, so a column set to null is absent.
     """
+    return normalize_changes(one_per_seq(raw), database)
+
+
+def normalize_changes(records: DataFrame, database: str = "shop") -> DataFrame:
+    """:func:`capture_changes` for records already free of copies (for example a stream
+    de-duplicated within its watermark)."""
     parts = F.split(F.col("topic"), r"\.")
-    typed = (
-        one_per_seq(raw)
-        .select(
-            "seq",
-            parts.getItem(1).alias("database"),
-            parts.getItem(2).alias("table"),
-            _change_type(F.col("op")).alias("type"),
-            "after",
-            "before",
-            "ts_ms",
-        )
-        .filter(F.col("database") == database)
-    )
+    typed = records.select(
+        "seq",
+        parts.getItem(1).alias("database"),
+        parts.getItem(2).alias("table"),
+        _change_type(F.col("op")).alias("type"),
+        "after",
+        "before",
+        "ts_ms",
+    ).filter(F.col("database") == database)
     return typed.filter((F.col("type") == DELETE) | F.col("after").isNotNull()).select(
         "seq",
         "database",

@@ -49,8 +49,12 @@ def _dirty_reason() -> Column:
     )
 
 
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """Usable events, flattened: seq, kind, common fields, ts, start, page fields, displays."""
+def good_lines(parsed: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Usable events, flattened: seq, kind, common fields, ts, start, page fields, displays.
+
+    ``keep_line`` also keeps the raw JSON line, which carries fields the typed columns
+    leave out, for outputs that must pass every field on.
+    """
     good = parsed.filter(_dirty_reason().isNull())
     e = F.col("e")
     return good.select(
@@ -61,6 +65,7 @@ def good_lines(parsed: DataFrame) -> DataFrame:
         e["start"].alias("start"),
         *[e["page"][f].alias(f) for f in PAGE_FIELDS],
         e["displays"].alias("displays"),
+        *([F.col("line")] if keep_line else []),
     )
 
 
@@ -141,8 +146,11 @@ def split_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def start_log(events: DataFrame) -> DataFrame:
-    """App launches: common fields, repaired flag, ``start.entry`` as text and ts."""
+def start_log(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """App launches: common fields, repaired flag, ``start.entry`` as text and ts.
+
+    ``keep`` names further columns to carry, such as the raw line.
+    """
     return events.filter(F.col("kind") == START).select(
         "seq",
         "mid",
@@ -156,11 +164,12 @@ def start_log(events: DataFrame) -> DataFrame:
         "is_new",
         F.get_json_object("start", "$.entry").alias("entry"),
         "ts",
+        *keep,
     )
 
 
-def page_log(events: DataFrame) -> DataFrame:
-    """Page views, typed: during_time as whole milliseconds or null."""
+def page_log(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Page views, typed: during_time as whole milliseconds or null; ``keep`` as in start_log."""
     return events.filter(F.col("kind") == PAGE).select(
         "seq",
         "mid",
@@ -175,6 +184,7 @@ def page_log(events: DataFrame) -> DataFrame:
         "item_type",
         digits_as_long(F.col("during_time")).alias("during_time"),
         "ts",
+        *keep,
     )
 
 
