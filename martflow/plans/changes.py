@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from martflow.functions.values import as_long, as_money, as_time
 from martflow.operators import changes as ch
 from martflow.session import use_utc
 from martflow.sources import tables
+from martflow.sources.jdbc import camel_case
 
 
 def captured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +95,6 @@ def changes_per_table_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return captured(spark, data_dir).groupBy("table").agg(F.count(F.lit(1)).alias("n"))
 
 
-def camel_case(name: str) -> str:
-    """snake_case to camelCase: each underscore is removed and the next letter upper-cased."""
-    return re.sub(r"_(.)", lambda m: m.group(1).upper(), name).replace("_", "")
-
-
 def dimension_relation(spark: SparkSession, data_dir: str, table: str, camel: bool = True) -> DataFrame:
     """One dimension table as a relation: one text column per defined column, in order.
 
