@@ -8,8 +8,9 @@ if the batch is re-run.
 Run with ``Trigger(available_now=True)`` (the default) the layers drain their inputs one
 after the other, as a backfill does; a drained layer then closes each output topic with
 an end-of-input heartbeat, a row whose key is null and whose event time lies far in the
-future, so downstream windows and joins can close. With a processing-time trigger the
-layers run side by side and never end.
+future, so downstream windows and joins can close. Pass ``close=False`` to drain without
+closing when more input will follow. With a processing-time trigger the layers run side
+by side and never end.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class Deployment:
         self.province_stats = f"{self.root}/province_stats"
         self.product_stats = f"{self.root}/product_stats"
         self.running_counts = f"{self.root}/changes_per_table_running"
+        self.archive = f"{self.root}/raw_log_archive"
 
     def checkpoint(self, job: str) -> str:
         return os.path.join(self.root, "_checkpoints", job)
@@ -71,6 +73,15 @@ def _batches_to(topic: str):
     return write
 
 
+def _summaries_to(topic: str):
+    """Summary rows per batch, partitioned by the UTC day of their window start."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("dt", F.to_date("stt")), topic, batch_id, partition_by=("dt",))
+
+    return write
+
+
 def _finish(query: StreamingQuery, trigger: Trigger) -> StreamingQuery:
     if trigger.available_now:
         query.awaitTermination()
@@ -121,32 +132,44 @@ PRODUCT_FACTS = ("dwd_favor_info", "dwd_cart_info", "dwd_order_refund_info", "dw
 
 
 def run_split(spark: SparkSession, d: Deployment, raw_log_topic: str, trigger: Trigger = DRAIN,
-              files_per_batch: int | None = 1) -> StreamingQuery:
+              files_per_batch: int | None = 1, close: bool = True) -> StreamingQuery:
     """Raw log lines to the start, page, display, quarantine and summary outputs."""
     lines = read_topic(spark, raw_log_topic, RAW_LOG_SCHEMA + ", batch bigint", files_per_batch).select("seq", "line")
     q = _finish(_start(sl.split_stream(lines), sl.split_writer(d.logs), d.checkpoint("split"), trigger, "split"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         close_topic(spark, d.logs.page, sl.PAGE_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
         close_topic(spark, d.logs.display, sl.DISPLAY_TOPIC_SCHEMA, "seq", {"page_ts": END_OF_INPUT_MS})
     return q
 
 
+def run_archive(spark: SparkSession, d: Deployment, raw_log_topic: str, trigger: Trigger = DRAIN,
+                files_per_batch: int | None = 1) -> StreamingQuery:
+    """Every raw line, good or bad, stored as text in one folder per arrival day (file sink)."""
+    raw = read_topic(spark, raw_log_topic, RAW_LOG_SCHEMA + ", batch bigint", files_per_batch)
+    out = raw.select(F.to_date("received_at").alias("dt"), "line")
+    writer = (
+        out.writeStream.queryName("archive").format("text").partitionBy("dt").option("path", d.archive)
+        .option("checkpointLocation", d.checkpoint("archive")).outputMode("append")
+    )
+    return _finish(trigger.apply(writer).start(), trigger)
+
+
 def pages(spark: SparkSession, d: Deployment) -> DataFrame:
     return read_topic(spark, d.logs.page, sl.PAGE_TOPIC_SCHEMA, d.files_per_batch)
 
 
-def run_unique_visitors(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
+def run_unique_visitors(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
     out = sl.unique_visitors_stream(pages(spark, d))
     q = _finish(_start(out, _batches_to(d.unique_visitors), d.checkpoint("unique_visitors"), trigger, "uv"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         close_topic(spark, d.unique_visitors, VISITOR_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
     return q
 
 
-def run_bounces(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
+def run_bounces(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
     out = sl.bounce_stream(pages(spark, d))
     q = _finish(_start(out, _batches_to(d.bounces), d.checkpoint("bounces"), trigger, "bounces"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         close_topic(spark, d.bounces, BOUNCE_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
     return q
 
@@ -155,12 +178,12 @@ def run_visitor_stats(spark: SparkSession, d: Deployment, trigger: Trigger = DRA
     uv = read_topic(spark, d.unique_visitors, VISITOR_TOPIC_SCHEMA, d.files_per_batch)
     uj = read_topic(spark, d.bounces, BOUNCE_TOPIC_SCHEMA, d.files_per_batch)
     out = ss.visitor_stats_stream(pages(spark, d), uv, uj)
-    return _finish(_start(out, _batches_to(d.visitor_stats), d.checkpoint("visitor_stats"), trigger, "visitor_stats"), trigger)
+    return _finish(_start(out, _summaries_to(d.visitor_stats), d.checkpoint("visitor_stats"), trigger, "visitor_stats"), trigger)
 
 
 def run_keyword_stats(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
     out = ss.keyword_stats_stream(pages(spark, d))
-    return _finish(_start(out, _batches_to(d.keyword_stats), d.checkpoint("keyword_stats"), trigger, "keyword_stats"), trigger)
+    return _finish(_start(out, _summaries_to(d.keyword_stats), d.checkpoint("keyword_stats"), trigger, "keyword_stats"), trigger)
 
 
 def change_stream(spark: SparkSession, change_topics: list[str], files_per_batch: int | None = 1) -> DataFrame:
@@ -180,12 +203,12 @@ def change_stream(spark: SparkSession, change_topics: list[str], files_per_batch
 
 
 def run_route(spark: SparkSession, d: Deployment, change_topics: list[str], rules_path: str, trigger: Trigger = DRAIN,
-              files_per_batch: int | None = 1) -> StreamingQuery:
+              files_per_batch: int | None = 1, close: bool = True) -> StreamingQuery:
     """Database changes to fact topics, dimension snapshots and the unrouted output."""
     changes = change_stream(spark, change_topics, files_per_batch)
     writer = sc.route_writer(spark, d.changes, rules_path)
     q = _finish(_start(changes, writer, d.checkpoint("route"), trigger, "route"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         end = {"create_time": "2100-01-01 00:00:00"}
         for topic in ("dwd_order_info", "dwd_order_detail", "dwd_payment_info", *PRODUCT_FACTS):
             path = d.changes.fact_topic(topic)
@@ -199,21 +222,21 @@ def facts(spark: SparkSession, d: Deployment, sink_table: str) -> DataFrame:
     return read_topic(spark, d.changes.fact_topic(sink_table), stt.FACT_TOPIC_SCHEMA, d.files_per_batch)
 
 
-def run_order_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
+def run_order_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
     orders = stt.timed_orders(facts(spark, d, "dwd_order_info"))
     lines = stt.timed_lines(facts(spark, d, "dwd_order_detail"))
     writer = stt.order_wide_writer(spark, d.changes, d.order_wide)
     q = _finish(_start(stt.order_line_stream(orders, lines), writer, d.checkpoint("order_wide"), trigger, "order_wide"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         close_topic(spark, d.order_wide, WIDE_SCHEMA, "detail_id", {"create_time": _end_time()})
     return q
 
 
-def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
+def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
     wide = read_topic(spark, d.order_wide, WIDE_SCHEMA, d.files_per_batch)
     out = stt.payment_wide_stream(facts(spark, d, "dwd_payment_info"), wide)
     q = _finish(_start(out, _batches_to(d.payment_wide), d.checkpoint("payment_wide"), trigger, "payment_wide"), trigger)
-    if trigger.available_now:
+    if trigger.available_now and close:
         close_topic(spark, d.payment_wide, PAYMENT_WIDE_SCHEMA, "payment_id", {"payment_create_time": _end_time()})
     return q
 
@@ -221,7 +244,7 @@ def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAI
 def run_province_stats(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
     wide = read_topic(spark, d.order_wide, WIDE_SCHEMA, d.files_per_batch)
     out = ss.province_stats_stream(wide)
-    return _finish(_start(out, _batches_to(d.province_stats), d.checkpoint("province_stats"), trigger, "province_stats"), trigger)
+    return _finish(_start(out, _summaries_to(d.province_stats), d.checkpoint("province_stats"), trigger, "province_stats"), trigger)
 
 
 def run_product_stats(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
@@ -255,6 +278,7 @@ def run_all_layers(spark: SparkSession, raw_log_topic: str, change_topics: list[
     """Start every layer; in drain mode each runs to the end of its input before the next."""
     d = Deployment(root)
     return [
+        run_archive(spark, d, raw_log_topic, trigger),
         run_split(spark, d, raw_log_topic, trigger),
         run_route(spark, d, change_topics, rules_path, trigger),
         run_unique_visitors(spark, d, trigger),
@@ -282,9 +306,17 @@ def layer_outputs(spark: SparkSession, root: str) -> DataFrame:
         "province_stats": (d.province_stats, "stt"), "product_stats": (d.product_stats, "stt"),
         "changes_per_table_running": (d.running_counts, "table"),
     }
+    archived = spark.read.text(d.archive).count() if completed_archive(spark, d) else 0
     rows = []
     for name, (path, key) in outputs.items():
         n = read_batches(spark, path).filter(F.col(key).isNotNull()).count() if completed_batches(spark, path) else 0
         rows.append((name, path, n))
+    rows.append(("raw_log_archive", d.archive, archived))
     return spark.createDataFrame(rows, "output string, path string, rows bigint")
 
+
+def completed_archive(spark: SparkSession, d: Deployment) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(d.archive)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
