@@ -93,20 +93,20 @@ def _product_rows(df: DataFrame, sku: Column, ts_ms: Column, kind: str | None =
 
 
 def product_measures(
-    displays: DataFrame,
-    pages: DataFrame,
-    favors: DataFrame,
-    carts: DataFrame,
-    wide: DataFrame,
-    payments_wide: DataFrame,
-    refunds: DataFrame,
-    comments: DataFrame,
+    displays: DataFrame | None,
+    pages: DataFrame | None,
+    favors: DataFrame | None,
+    carts: DataFrame | None,
+    wide: DataFrame | None,
+    payments_wide: DataFrame | None,
+    refunds: DataFrame | None,
+    comments: DataFrame | None,
 ) -> DataFrame:
     """All product contributions in one shape: (sku_id, ts ms, counts, amounts, kind, order_id).
 
     ``favors``, ``carts``, ``refunds`` and ``comments`` are routed fact records with a
     ``data`` map; ``wide`` and ``payments_wide`` are typed wide rows. Unparsable skus or
-    times are skipped.
+    times are skipped. A source given as None contributes nothing.
     """
     one = F.lit(1)
 
@@ -114,19 +114,24 @@ def product_measures(
         return F.col("data").getItem(key)
 
     fact_ms = F.unix_millis(as_time(d("create_time")))
-    parts = [
-        _product_rows(
+    parts = []
+    if displays is not None:
+        parts.append(_product_rows(
             displays.filter(F.col("item_type") == "sku_id"), as_long(F.col("item")), F.col("page_ts"), display_ct=one
-        ),
-        _product_rows(
+        ))
+    if pages is not None:
+        parts.append(_product_rows(
             pages.filter((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")),
             as_long(F.col("item")),
             F.col("ts"),
             click_ct=one,
-        ),
-        _product_rows(favors, as_long(d("sku_id")), fact_ms, favor_ct=one),
-        _product_rows(carts, as_long(d("sku_id")), fact_ms, cart_ct=one),
-        _product_rows(
+        ))
+    if favors is not None:
+        parts.append(_product_rows(favors, as_long(d("sku_id")), fact_ms, favor_ct=one))
+    if carts is not None:
+        parts.append(_product_rows(carts, as_long(d("sku_id")), fact_ms, cart_ct=one))
+    if wide is not None:
+        parts.append(_product_rows(
             wide,
             F.col("sku_id"),
             F.unix_millis(F.col("create_time")),
@@ -134,26 +139,28 @@ def product_measures(
             F.col("order_id"),
             order_sku_num=F.col("sku_num"),
             order_amount=F.col("total_amount"),
-        ),
-        _product_rows(
+        ))
+    if payments_wide is not None:
+        parts.append(_product_rows(
             payments_wide,
             F.col("sku_id"),
             F.unix_millis(F.col("payment_create_time")),
             "payment",
             F.col("order_id"),
             payment_amount=F.col("split_total_amount"),
-        ),
-        _product_rows(
+        ))
+    if refunds is not None:
+        parts.append(_product_rows(
             refunds, as_long(d("sku_id")), fact_ms, "refund", as_long(d("order_id")), refund_amount=as_money(d("refund_amount"))
-        ),
-        _product_rows(
+        ))
+    if comments is not None:
+        parts.append(_product_rows(
             comments,
             as_long(d("sku_id")),
             fact_ms,
             comment_ct=one,
             good_comment_ct=F.when(d("appraise") == "1201", 1).otherwise(0),
-        ),
-    ]
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

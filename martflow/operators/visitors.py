@@ -9,6 +9,7 @@ BOUNCE_TIMEOUT_MS = 10_000
 SUMMARY_DELAY_MS = 11_000
 WINDOW_MS = 10_000
 SEQ_BLOCK = 1 << 16
+MAX_BLOCKS = 100_000
 
 
 def is_entry(last_page_id: Column) -> Column:
@@ -78,13 +79,19 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     return entries.join(follow, cond, "left_anti").select("seq", "mid", "page_id", "ts", "is_new", "ar", "ch", "vc")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, block: int = SEQ_BLOCK) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, block: int | None = None) -> DataFrame:
     """Adds ``prev_max``: the largest ``value_col`` over rows with a smaller ``order_col``.
 
     A two-level prefix scan: the rows are cut into blocks of ``order_col`` values, the
     block maxima are scanned in order (one small row per block), and each block is then
-    scanned on its own. No single task sees more than one block of rows.
+    scanned on its own. Without an explicit ``block`` the size grows with the range of
+    ``order_col`` so that there are never more than ``MAX_BLOCKS`` blocks; no task sees
+    more than one block of rows or the list of block maxima.
     """
+    if block is None:
+        bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        span = (bounds["hi"] - bounds["lo"] + 1) if bounds["lo"] is not None else 1
+        block = max(SEQ_BLOCK, -(-span // MAX_BLOCKS))
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
     block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_bmax"))
     prior = block_max.select(

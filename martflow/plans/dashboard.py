@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 from martflow.functions.values import as_long
 from martflow.operators import dashboard as db
+from martflow.functions.time import TEN_SECONDS
 from martflow.operators import orders as od
+from martflow.operators import stats as st
 from martflow.plans import summaries as sm
 from martflow.plans import trade as trade_jobs
 
 DAY = "2026-03-09"
 
 
+def _orders_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Product summary rows of one day, built from the order rows only (all a sales ranking reads)."""
+    return sm.product_summary(spark, data_dir, TEN_SECONDS, day, orders_only=True)
+
+
+def _keywords_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    return st.keyword_stats(sm.search_words(spark, data_dir, day=day))
+
+
 def gmv(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Total sales of one day from the product summary."""
-    return db.gmv(sm.product_stats(spark, data_dir), day)
+    return db.gmv(sm.product_summary(spark, data_dir, TEN_SECONDS, day, orders_only=True), day)
 
 
 def gmv_line_amount(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
@@ -26,52 +37,52 @@ def gmv_line_amount(spark: SparkSession, data_dir: str, day: str = DAY) -> DataF
 
 def province_sales(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Sales per province for one day."""
-    return db.province_sales(sm.province_stats(spark, data_dir), day)
+    return db.province_sales(sm.province_summary(spark, data_dir, day=day), day)
 
 
 def visitors_by_new_flag(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """One day's visitor measures split by the new-device flag."""
-    return db.visitors_by_new_flag(sm.visitor_stats(spark, data_dir), day)
+    return db.visitors_by_new_flag(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
 
 
 def visitor_comparison(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """New versus returning visitors for one day."""
-    return db.visitor_comparison(sm.visitor_stats(spark, data_dir), day)
+    return db.visitor_comparison(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
 
 
 def visitors_by_hour(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """One day's visitors, page views, bounces and new visitors per hour."""
-    return db.visitors_by_hour(sm.visitor_stats(spark, data_dir), day)
+    return db.visitors_by_hour(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
 
 
 def hourly_visitor_series(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """A full 24-hour series of one day's visitors, page views and new visitors."""
-    return db.hourly_series(spark, db.visitors_by_hour(sm.visitor_stats(spark, data_dir), day))
+    return db.hourly_series(spark, db.visitors_by_hour(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day))
 
 
 def top_brands(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The trademarks with the highest sales on one day."""
-    return db.top_sales(sm.product_stats(spark, data_dir), day, "tm_id", "tm_name", limit)
+    return db.top_sales(_orders_on(spark, data_dir, day), day, "tm_id", "tm_name", limit)
 
 
 def top_categories(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The third-level categories with the highest sales on one day."""
-    return db.top_sales(sm.product_stats(spark, data_dir), day, "category3_id", "category3_name", limit)
+    return db.top_sales(_orders_on(spark, data_dir, day), day, "category3_id", "category3_name", limit)
 
 
 def top_spus(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The product families with the highest sales on one day, with their order counts."""
-    return db.top_sales(sm.product_stats(spark, data_dir), day, "spu_id", "spu_name", limit, with_orders=True)
+    return db.top_sales(_orders_on(spark, data_dir, day), day, "spu_id", "spu_name", limit, with_orders=True)
 
 
 def top_keywords(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 20) -> DataFrame:
     """The most searched words of one day, ranked by count, reported with the weighted score."""
-    return db.top_keywords(sm.keyword_stats(spark, data_dir), day, limit)
+    return db.top_keywords(_keywords_on(spark, data_dir, day), day, limit)
 
 
 def top_keywords_weighted(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 20) -> DataFrame:
     """The most searched words of one day, ranked by the weighted score."""
-    return db.top_keywords(sm.keyword_stats(spark, data_dir), day, limit, rank_by="weighted")
+    return db.top_keywords(_keywords_on(spark, data_dir, day), day, limit, rank_by="weighted")
 
 
 def traffic_by_channel_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.functions.time import ONE_DAY, TEN_SECONDS
 from martflow.operators import logs as lg
@@ -13,6 +16,7 @@ from martflow.plans import logs as log_jobs
 from martflow.plans import trade as trade_jobs
 from martflow.sources.stage import stage
 
+DAY_MS = 86_400_000
 SEARCH_DICTIONARY = ("智能", "智能手机", "手机", "手机壳", "耳机", "充电器", "无线", "运动鞋")
 
 
@@ -21,10 +25,24 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(log_jobs.events(spark, data_dir), "log-events")
 
 
-def visitor_summary(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
+def _in_day(ts_ms: Column, day: str | None, after_ms: int = 0) -> Column:
+    """Event times of one UTC day (plus ``after_ms`` beyond its end); everything when no day."""
+    if day is None:
+        return F.lit(True)
+    start = int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return (ts_ms >= F.lit(start)) & (ts_ms < F.lit(start + DAY_MS + after_ms))
+
+
+def visitor_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None) -> DataFrame:
+    """Visitor summary; with ``day``, only the windows starting on that day are computed.
+
+    The flag repair still sees the whole log; the pages are then cut to the day (plus
+    the bounce timeout, so a follow-up just after midnight still rescues an entry).
+    """
     pages = lg.page_log(stored_events(spark, data_dir))
+    pages = pages.filter(_in_day(F.col("ts"), day, vs.BOUNCE_TIMEOUT_MS))
     measures = st.visitor_measures(pages, vs.unique_visitors(pages), vs.bounces(pages))
-    return st.visitor_stats(measures, size)
+    return st.visitor_stats(measures.filter(_in_day(F.col("ts"), day)), size)
 
 
 def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +55,33 @@ def visitor_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_summary(spark, data_dir, ONE_DAY)
 
 
-def product_summary(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
-    events = stored_events(spark, data_dir)
+def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None,
+                    orders_only: bool = False) -> DataFrame:
+    """Product summary; ``day`` keeps the windows starting on that day.
+
+    ``orders_only`` leaves out every source but the wide order rows. Sums of order
+    amounts and order counts per product group are the same either way (the other
+    sources add rows whose order measures are 0), and the log is then not read at all.
+    """
     t = trade_jobs.trade(spark, data_dir)
     wide = trade_jobs.wide_orders(t).select(*od.WIDE_COLUMNS)
-    wide = stage(wide, "order-wide")
-    payments = od.payment_wide(t.payments, wide)
-    measures = st.product_measures(
-        lg.display_log(events),
-        lg.page_log(events),
-        od.facts(t.routed, "dwd_favor_info"),
-        od.facts(t.routed, "dwd_cart_info"),
-        wide,
-        payments,
-        od.facts(t.routed, "dwd_order_refund_info"),
-        od.facts(t.routed, "dwd_comment_info"),
-    )
+    if orders_only:
+        measures = st.product_measures(None, None, None, None, wide, None, None, None)
+    else:
+        events = stored_events(spark, data_dir)
+        wide = stage(wide, "order-wide")
+        payments = od.payment_wide(t.payments, wide)
+        measures = st.product_measures(
+            lg.display_log(events),
+            lg.page_log(events),
+            od.facts(t.routed, "dwd_favor_info"),
+            od.facts(t.routed, "dwd_cart_info"),
+            wide,
+            payments,
+            od.facts(t.routed, "dwd_order_refund_info"),
+            od.facts(t.routed, "dwd_comment_info"),
+        )
+    measures = measures.filter(_in_day(F.col("ts"), day))
     return st.enrich_products(st.product_stats(measures, size), od.products(t.state))
 
 
@@ -74,6 +103,11 @@ def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_jobs.wide_orders(trade_jobs.trade(spark, data_dir))
 
 
+def province_summary(spark: SparkSession, data_dir: str, size: str = TEN_SECONDS, day: str | None = None) -> DataFrame:
+    wide = wide_rows(spark, data_dir)
+    return st.province_stats(wide.filter(_in_day(F.unix_millis("create_time"), day)), size)
+
+
 def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second order summary per province: lines and the orders' amounts."""
     return st.province_stats(wide_rows(spark, data_dir))
@@ -90,8 +124,9 @@ def province_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.province_stats(wide_rows(spark, data_dir), size=ONE_DAY).drop("ts")
 
 
-def search_words(spark: SparkSession, data_dir: str, dictionary=None) -> DataFrame:
-    return st.search_words(log_jobs.pages(spark, data_dir), dictionary)
+def search_words(spark: SparkSession, data_dir: str, dictionary=None, day: str | None = None) -> DataFrame:
+    pages = log_jobs.pages(spark, data_dir)
+    return st.search_words(pages.filter(_in_day(F.floor(F.col("ts") / 1000) * 1000, day)), dictionary)
 
 
 def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
