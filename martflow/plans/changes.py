@@ -120,7 +120,7 @@ def read_sql_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 # Each statement reads the input tables registered as views under their own names.
 # ---------------------------------------------------------------------------
 

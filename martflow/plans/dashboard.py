@@ -102,7 +102,7 @@ def traffic_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 # Ratios are written in integer arithmetic so that half-up rounding is exact.
 # ---------------------------------------------------------------------------
 

@@ -91,7 +91,7 @@ def late_page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 # ---------------------------------------------------------------------------
 
 PARSED_CTE = """

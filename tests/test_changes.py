@@ -1,4 +1,4 @@
-"""Change-feed jobs against their reference SQL, on the regular and the odd tables."""
+"""Change-feed jobs against the DuckDB SQL that states their results, on the regular and the odd tables."""
 
 from __future__ import annotations
 

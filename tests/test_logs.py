@@ -1,4 +1,4 @@
-"""Behaviour-log jobs against their reference SQL, on the regular and the odd tables."""
+"""Behaviour-log jobs against the DuckDB SQL that states their results, on the regular and the odd tables."""
 
 from __future__ import annotations
 
