@@ -22,15 +22,23 @@ def empty_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def capture_changes(raw: DataFrame, database: str = "shop") -> DataFrame:
+def capture_changes(raw: DataFrame, database: str = "shop", tables: tuple[str, ...] | None = None,
+                    start: str = "initial") -> DataFrame:
     """Normalise raw change records to (seq, database, table, type, data, before, ts_ms).
 
     Copies with the same ``seq`` give one row. ``c`` and ``r`` become inserts, ``u`` an
     update and ``d`` a delete. ``data`` is the after image, or an empty map for a delete;
     a non-delete without an after image is dropped (see :func:`changes_without_data`).
     Null-valued entries are left out of both images, so a column set to null is absent.
+    ``tables`` keeps only the listed tables; ``start='latest'`` skips the snapshot reads
+    and keeps only changes, ``'initial'`` (the default) keeps both.
     """
-    return normalize_changes(one_per_seq(raw), database)
+    if start not in ("initial", "latest"):
+        raise ValueError("start must be 'initial' or 'latest'")
+    if start == "latest":
+        raw = raw.filter(F.col("op") != "r")
+    out = normalize_changes(one_per_seq(raw), database)
+    return out.filter(F.col("table").isin(*tables)) if tables else out
 
 
 def normalize_changes(records: DataFrame, database: str = "shop") -> DataFrame:

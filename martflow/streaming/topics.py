@@ -109,3 +109,13 @@ def write_kafka(df: DataFrame, servers: str, checkpoint: str, topic: str | None
 def preview(df: DataFrame, label: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Print a stream under a label, for checking a job by eye."""
     return trigger.apply(df.writeStream.format("console").queryName(label).option("truncate", "false")).start()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows that stateful operators of a query dropped as too late, over its recent batches."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(n or 0)
+    return total

@@ -293,3 +293,13 @@ def test_words_are_letter_digit_runs_and_han_characters(spark):
 def test_dictionary_segmentation_takes_the_longest_match(spark):
     assert words(spark, "智能手机壳", {"智能", "智能手机"}) == ["智能手机", "壳"]
     assert words(spark, "无线耳机", {"无线", "耳机", "手机"}) == ["无线", "耳机"]
+
+
+def test_capture_can_skip_the_snapshot_and_keep_listed_tables(spark):
+    raw = spark.createDataFrame(
+        [change(1, "a", "r", after={"id": "1"}), change(2, "a", "c", after={"id": "2"}), change(3, "b", "c", after={"id": "3"})],
+        CHANGE_SCHEMA,
+    )
+    assert sorted(r.seq for r in ch.capture_changes(raw).collect()) == [1, 2, 3]
+    assert sorted(r.seq for r in ch.capture_changes(raw, start="latest").collect()) == [2, 3]
+    assert sorted(r.seq for r in ch.capture_changes(raw, tables=("a",)).collect()) == [1, 2]
