@@ -19,6 +19,9 @@ from martflow.operators import visitors as vs
 from martflow.streaming.topics import write_batch
 
 DAY_MS = 24 * 3600 * 1000
+# Join key given to heartbeats on the side of a join whose key Spark infers to be non-null;
+# it matches no device, but keeps the heartbeat from being filtered out before the watermark.
+HEARTBEAT_KEY = "\u0000heartbeat"
 
 
 def is_heartbeat(key: str = "seq") -> Column:
@@ -166,7 +169,11 @@ def bounce_stream(pages: DataFrame, timeout_ms: int = vs.BOUNCE_TIMEOUT_MS, dela
     )
     follow = (
         timed.filter(keep(~vs.is_entry(F.col("last_page_id")) & F.col("mid").isNotNull()))
-        .select(F.col("mid").alias("f_mid"), F.col("t").alias("f_t"), F.col("ts").alias("f_ts"))
+        .select(
+            F.when(is_heartbeat(), F.lit(HEARTBEAT_KEY)).otherwise(F.col("mid")).alias("f_mid"),
+            F.col("t").alias("f_t"),
+            F.col("ts").alias("f_ts"),
+        )
         .withColumn("f_bucket", F.explode(F.array(F.floor(F.col("f_ts") / F.lit(timeout_ms)),
                                                   F.floor(F.col("f_ts") / F.lit(timeout_ms)) - 1)))
         .withWatermark("f_t", delay)
