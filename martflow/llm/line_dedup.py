@@ -1,12 +1,13 @@
 """Removes lines that say nearly the same as an earlier line anywhere in the corpus.
 
-Two lines match if the sets of their words have a Jaccard similarity of 0.8 or more. The
-join is exact and doesn't compare all pairs: with the words of every line in one order,
-rare ones first, matching lines must share a word among their first few (prefix filter),
-have similar sizes (length filter) and leave enough words after the shared one to reach
-the similarity (positional filter). Lines with equal word sets are one set from the start.
-
-Most repeats match the first set that their word leads to. So every set is held against
+A line's tokens are its runs of five words. Two lines match if their token sets have a
+Jaccard similarity of 0.8 or more. The join is exact and doesn't compare all pairs: with
+the tokens of every line in one order, rare ones first, matching lines must share a token
+among their first few (prefix filter), have similar sizes (length filter) and leave enough
+tokens after the shared one to reach the similarity (positional filter). Equal lines are
+one set from the start.
+
+Most repeats match the first set that their token leads to. So every set is held against
 that one first, and only sets that are still unmatched are held against all earlier ones.
 """
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from martflow.llm.corpus import documents, text_of
 from martflow.sources.stage import stage
 
+WORDS = 5
 SIMILAR = 0.8
-#: Counters for word frequencies; words that share one count as equally rare.
+#: Counters for token frequencies; tokens that share one count as equally rare.
 COUNTERS = 4096
 BLANKS = "\t\x0b\x0c\r"
 
@@ -29,36 +31,34 @@ def words_of(text: Column) -> Column:
     return F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ")
 
 
-def word_ranks(texts: DataFrame) -> Column:
-    """An array with the frequency class of every counter, from counts over all texts."""
-    word = F.explode(words_of(F.translate("text", "\n", " "))).alias("word")
-    counted = texts.select(word).groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter")).count()
-    found = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<long>")
-
-
-def word_sets(texts: DataFrame) -> DataFrame:
-    """``words`` of each distinct word set, rare words first, and its first place.
+def token_sets(texts: DataFrame) -> DataFrame:
+    """``tokens`` of each distinct line, as 32-bit hashes, and the line's first place.
 
-    Words are 32-bit hashes. Lines without words have no set.
+    A line of fewer than five words is one token; lines without words have no set.
     """
-    ranks = word_ranks(texts)
     line = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    line = line.filter(F.trim(F.translate("said", BLANKS, " " * len(BLANKS))) != "")
+    words = F.array_remove(words_of(F.col("said")), "")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
+    tokens = F.array_distinct(F.transform(starts, lambda i: F.hash(F.slice("words", i, WORDS))))
+    each = line.select("doc_id", "line", words.alias("words")).select("doc_id", "line", tokens.alias("tokens"))
+    each = each.select(F.xxhash64("tokens").alias("set_id"), F.struct("doc_id", "line", "tokens").alias("first"))
+    return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
 
-    def ordered(word: Column) -> Column:
-        hashed = F.hash(word)
-        return F.element_at(ranks, F.pmod(hashed, F.lit(COUNTERS)) + 1) * F.lit(2**32) + hashed
 
-    keys = F.sort_array(F.array_distinct(F.transform(F.array_remove(words_of(F.col("said")), ""), ordered)))
-    each = line.select("doc_id", "line", keys.alias("keys")).filter(F.size("keys") > 0)
-    words = F.transform("keys", lambda key: F.shiftright(F.shiftleft(key, 32), 32).cast("int"))
-    each = each.select(F.xxhash64("keys").alias("set_id"), F.struct("doc_id", "line", words.alias("words")).alias("first"))
-    return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
+def rare_first(sets: DataFrame) -> Column:
+    """The tokens of a set in the order of their frequency over all sets, ties by hash."""
+    counter = F.pmod("token", F.lit(COUNTERS)).alias("counter")
+    counted = sets.select(F.explode("tokens").alias("token")).groupBy(counter).count()
+    counts = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows
+    listed = F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<long>")
+    key = lambda token: F.get(listed, F.pmod(token, F.lit(COUNTERS))) * F.lit(2**32) + token
+    return F.sort_array(F.transform("tokens", key))
 
 
 def matching(pairs: DataFrame) -> DataFrame:
-    """``set_id`` of the pairs whose word sets are similar."""
-    shared, sizes = F.size(F.array_intersect("words", "old_words")), F.size("words") + F.size("old_words")
+    """``set_id`` of the pairs whose token sets are similar."""
+    shared, sizes = F.size(F.array_intersect("tokens", "old_tokens")), F.size("tokens") + F.size("old_tokens")
     return pairs.filter(shared >= SIMILAR * (sizes - shared)).select("set_id").distinct()
 
 
@@ -67,24 +67,23 @@ def first_lines(texts: DataFrame) -> DataFrame:
 
     Earlier lines are those of a smaller ``doc_id`` or further up in the same document.
     """
-    sets = stage(word_sets(texts), "word-sets")
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * SIMILAR).cast("int") + 1)
-    place = F.struct("doc_id", "line")
-    heads = sets.select("set_id", place.alias("place"), size.alias("size"), F.posexplode(prefix).alias("at", "word"))
-    shared = heads.groupBy("word").agg(F.min(F.struct("place", "set_id")).alias("first"), F.count("*").alias("sets")).filter("sets > 1")
-    heads = stage(heads.join(shared.select("word", "first"), "word"), "prefixes")
-
-    old = sets.select(F.col("set_id").alias("old_id"), F.col("words").alias("old_words"))
+    sets = stage(token_sets(texts), "token-sets")
+    size = F.size("tokens")
+    prefix = F.slice(rare_first(sets), F.lit(1), size - F.ceil(size * SIMILAR).cast("int") + 1)
+    heads = sets.select("set_id", F.struct("doc_id", "line").alias("place"), size.alias("size"), F.posexplode(prefix).alias("at", "token"))
+    shared = heads.groupBy("token").agg(F.min(F.struct("place", "set_id")).alias("first"), F.count("*").alias("sets")).filter("sets > 1")
+    heads = stage(heads.join(shared.select("token", "first"), "token"), "prefixes")
+
+    old = sets.select(F.col("set_id").alias("old_id"), F.col("tokens").alias("old_tokens"))
     tried = heads.select("set_id", F.col("first.set_id").alias("old_id")).filter("set_id <> old_id").distinct()
-    repeats = stage(matching(tried.join(old, "old_id").join(sets.select("set_id", "words"), "set_id")), "repeats")
+    repeats = stage(matching(tried.join(old, "old_id").join(sets.select("set_id", "tokens"), "set_id")), "repeats")
 
     later = heads.join(repeats, "set_id", "left_anti").alias("a")
     enough = (F.col("a.size") + F.col("b.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    met = later.join(heads.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.place") < F.col("a.place")) & (left >= enough))
+    met = later.join(heads.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & (left >= enough))
     others = met.select("a.set_id", F.col("b.set_id").alias("old_id")).distinct()
-    more = matching(others.join(old, "old_id").join(sets.select("set_id", "words"), "set_id"))
+    more = matching(others.join(old, "old_id").join(sets.select("set_id", "tokens"), "set_id"))
     return sets.join(repeats.union(more), "set_id", "left_anti").select("doc_id", "line")
 
 
