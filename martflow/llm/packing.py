@@ -131,8 +131,12 @@ def pack_texts(texts: DataFrame, ranks_path: str, limits: Limits = Limits()) ->
     return map_columns(texts.select(F.col("doc_id").cast("long").alias("doc_id"), *columns), SCHEMA, task)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 2048 tokens, with a checksum of each piece's ids."""
-    docs = documents(spark, data_dir) if docs is None else docs
-    pieces = pack_texts(docs.select("doc_id", "text"), tokenizer_file(RANKS))
+    pieces = pack_texts(documents(spark, data_dir).select("doc_id", "text"), tokenizer_file(RANKS))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The sequences of ``docs`` with their token ids, ready for training."""
+    return pack_texts(docs.select("doc_id", "text"), tokenizer_file(RANKS))
