@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,11 +22,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir``; every executor must be able to
-    read it, so a machine-local temporary folder will not do on a cluster.
+    read it. Only a session on a single machine may leave it unset: it then gets a
+    temporary folder for as long as it lasts.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        path = tempfile.mkdtemp(prefix="martflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 

@@ -15,14 +15,8 @@ from martflow.session import new_work_dir
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared folder and return it read back.
-
-    Without a shared folder (``spark.checkpoint.dir`` unset) the frame is returned as it
-    is: the result is the same, only recomputed where it is reused.
-    """
+    """Write ``df`` to a fresh folder under the shared folder and return it read back."""
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return df
     path = new_work_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
