@@ -66,7 +66,7 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts
     clock, round_ = np.zeros(len(owner)), 0
     while len(owner):
         round_ += 1
-        draw = mix(shingle + _STEP * np.uint64(2 * round_))
+        draw = mix(shingle + np.uint64(2 * round_ * int(_STEP) % 2**64))
         clock = clock - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2**53) / weight
         register = (mix(draw + _STEP) % np.uint64(registers)).astype(np.int64) + owner * registers
         np.minimum.at(earliest, register, clock)
