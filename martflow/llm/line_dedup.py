@@ -7,8 +7,9 @@ among their first few (prefix filter), have similar sizes (length filter) and le
 tokens after the shared one to reach the similarity (positional filter). Equal lines are
 one set from the start.
 
-Most repeats match the first set that their token leads to. So every set is held against
-that one first, and only sets that are still unmatched are held against all earlier ones.
+Most repeats match an earlier set among those drawn for their tokens, one for each. So
+every set is held against those first, and only sets that are still unmatched are held
+against all others that share a token.
 """
 
 from __future__ import annotations
@@ -56,10 +57,13 @@ def rare_first(sets: DataFrame) -> Column:
     return F.sort_array(F.transform("tokens", key))
 
 
-def matching(pairs: DataFrame) -> DataFrame:
-    """``set_id`` of the pairs whose token sets are similar."""
-    shared, sizes = F.size(F.array_intersect("tokens", "old_tokens")), F.size("tokens") + F.size("old_tokens")
-    return pairs.filter(shared >= SIMILAR * (sizes - shared)).select("set_id").distinct()
+def repeats(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` of the later set of every pair (a, b) whose token sets are similar."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.struct("doc_id", "line").alias(f"at_{name}"), F.col("tokens").alias(f"of_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+    later = F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b"))
+    return both.filter(shared >= SIMILAR * (sizes - shared)).select(later.alias("set_id")).distinct()
 
 
 def first_lines(texts: DataFrame) -> DataFrame:
@@ -70,21 +74,22 @@ def first_lines(texts: DataFrame) -> DataFrame:
     sets = stage(token_sets(texts), "token-sets")
     size = F.size("tokens")
     prefix = F.slice(rare_first(sets), F.lit(1), size - F.ceil(size * SIMILAR).cast("int") + 1)
-    heads = sets.select("set_id", F.struct("doc_id", "line").alias("place"), size.alias("size"), F.posexplode(prefix).alias("at", "token"))
-    shared = heads.groupBy("token").agg(F.min(F.struct("place", "set_id")).alias("first"), F.count("*").alias("sets")).filter("sets > 1")
-    heads = stage(heads.join(shared.select("token", "first"), "token"), "prefixes")
-
-    old = sets.select(F.col("set_id").alias("old_id"), F.col("tokens").alias("old_tokens"))
-    tried = heads.select("set_id", F.col("first.set_id").alias("old_id")).filter("set_id <> old_id").distinct()
-    repeats = stage(matching(tried.join(old, "old_id").join(sets.select("set_id", "tokens"), "set_id")), "repeats")
-
-    later = heads.join(repeats, "set_id", "left_anti").alias("a")
-    enough = (F.col("a.size") + F.col("b.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    met = later.join(heads.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & (left >= enough))
-    others = met.select("a.set_id", F.col("b.set_id").alias("old_id")).distinct()
-    more = matching(others.join(old, "old_id").join(sets.select("set_id", "tokens"), "set_id"))
-    return sets.join(repeats.union(more), "set_id", "left_anti").select("doc_id", "line")
+    heads = sets.select("set_id", size.alias("size"), F.posexplode(prefix).alias("at", "token")).repartition("token")
+    drawn = F.min(F.xxhash64("set_id", "token")).alias("least")  # another set for every token
+    shared = heads.groupBy("token").agg(drawn, F.count("*").alias("sets")).filter("sets > 1")
+    heads = stage(heads.join(shared.select("token", "least"), "token"), "prefixes")
+
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    one = heads.filter(F.xxhash64("set_id", "token") == F.col("least")).select("token", F.col("set_id").alias("one"))
+    tried = heads.join(one, "token").filter("set_id <> one").select(*pair("set_id", "one")).distinct()
+    found = stage(repeats(tried, sets), "repeats")
+
+    open_ = heads.join(found, "set_id", "left_anti").alias("x")
+    enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    met = open_.join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id")) & (left >= enough))
+    more = repeats(met.select(*pair("x.set_id", "y.set_id")).distinct(), sets)
+    return sets.join(found.union(more), "set_id", "left_anti").select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
