@@ -31,19 +31,22 @@ CLAIM = "1"
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
-    """Parse each raw line once: (seq, line, is_object, e) with ``e`` the typed event."""
+    """Parse each raw line once: (seq, line, is_object, e) with ``e`` the typed event.
+
+    A line with text after its object, a second object or single quotes is no JSON object.
+    """
     return raw.select(
         "seq",
         "line",
-        F.json_object_keys("line").isNotNull().alias("is_object"),
-        F.from_json("line", LINE_SCHEMA).alias("e"),
+        (F.json_object_keys("line").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1)).alias("is_object"),
+        F.from_json("line", LINE_SCHEMA, {"allowSingleQuotes": "false"}).alias("e"),
     )
 
 
 def _dirty_reason() -> Column:
     return (
         F.when(F.trim(F.col("line")) == "", F.lit("empty line"))
-        .when(~F.col("is_object"), F.lit("not a JSON object"))
+        .when(~F.coalesce("is_object", F.lit(False)), F.lit("not a JSON object"))
         .when(F.col("e.common").isNull(), F.lit("common missing or not an object"))
         .when(F.col("e.ts").isNull(), F.lit("ts missing or not an integer"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def csv_table(lines: DataFrame, schema: str, column: str = "value") -> DataFrame:
     """Comma-separated records typed by a DDL schema; a field that does not fit is null.
 
-    Blanks around fields are kept as they are.
+    Fields are plain text: blanks around them and quotes are kept as they are.
     """
-    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    options = {"quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return lines.select(F.from_csv(F.col(column), schema, options).alias("r")).select("r.*")
 
 

@@ -303,3 +303,11 @@ def test_capture_can_skip_the_snapshot_and_keep_listed_tables(spark):
     assert sorted(r.seq for r in ch.capture_changes(raw).collect()) == [1, 2, 3]
     assert sorted(r.seq for r in ch.capture_changes(raw, start="latest").collect()) == [2, 3]
     assert sorted(r.seq for r in ch.capture_changes(raw, tables=("a",)).collect()) == [1, 2]
+
+
+def test_only_one_plain_json_object_is_a_good_line(spark):
+    good = '{"common": {"mid": "d"}, "ts": 5}'
+    # Made-up bad lines: text after the object, two objects, single quotes.
+    rows = list(enumerate([good, good + " x", good + good, good.replace('"', "'"), f" {good} "]))
+    parsed = lg.parse_lines(spark.createDataFrame(rows, "seq long, line string"))
+    assert sorted(r["seq"] for r in lg.good_lines(parsed).collect()) == [0, 4]

@@ -69,3 +69,8 @@ def test_dimension_tables_are_created_once(spark, sf_dir):
     assert "dim_sku_info" in names
     assert sinks.create_dimension_tables(spark, defs, where) == names
     assert "category2_id " in spark.table("dim_base_category3").columns
+
+
+def test_csv_keeps_quotes(spark):
+    row = csv_table(spark.createDataFrame([('2,"Bolt"',)], "value string"), "id int, name string").collect()[0]
+    assert tuple(row) == (2, '"Bolt"')
