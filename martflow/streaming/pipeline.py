@@ -6,11 +6,11 @@ or repeating rows. Outputs are written one folder per micro-batch, replaced as a
 if the batch is re-run.
 
 Run with ``Trigger(available_now=True)`` (the default) the layers drain their inputs one
-after the other, as a backfill does; a drained layer then closes each output topic with
-an end-of-input heartbeat, a row whose key is null and whose event time lies far in the
-future, so downstream windows and joins can close. Pass ``close=False`` to drain without
-closing when more input will follow. With a processing-time trigger the layers run side
-by side and never end.
+after the other, as a backfill does, and can be run again when more input has arrived.
+With ``final=True`` a drained layer closes each output topic with an end-of-input
+heartbeat, a row whose key is null and whose event time lies far in the future, so that
+downstream windows and joins close; rows that come after it are late. With a
+processing-time trigger the layers run side by side and never end.
 """
 
 from __future__ import annotations
@@ -132,11 +132,11 @@ PRODUCT_FACTS = ("dwd_favor_info", "dwd_cart_info", "dwd_order_refund_info", "dw
 
 
 def run_split(spark: SparkSession, d: Deployment, raw_log_topic: str, trigger: Trigger = DRAIN,
-              files_per_batch: int | None = 1, close: bool = True) -> StreamingQuery:
+              files_per_batch: int | None = 1, final: bool = False) -> StreamingQuery:
     """Raw log lines to the start, page, display, quarantine and summary outputs."""
     lines = read_topic(spark, raw_log_topic, RAW_LOG_SCHEMA + ", batch bigint", files_per_batch).select("seq", "line")
     q = _finish(_start(sl.split_stream(lines), sl.split_writer(d.logs), d.checkpoint("split"), trigger, "split"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         close_topic(spark, d.logs.page, sl.PAGE_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
         close_topic(spark, d.logs.display, sl.DISPLAY_TOPIC_SCHEMA, "seq", {"page_ts": END_OF_INPUT_MS})
     return q
@@ -158,18 +158,18 @@ def pages(spark: SparkSession, d: Deployment) -> DataFrame:
     return read_topic(spark, d.logs.page, sl.PAGE_TOPIC_SCHEMA, d.files_per_batch)
 
 
-def run_unique_visitors(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
+def run_unique_visitors(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
     out = sl.unique_visitors_stream(pages(spark, d))
     q = _finish(_start(out, _batches_to(d.unique_visitors), d.checkpoint("unique_visitors"), trigger, "uv"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         close_topic(spark, d.unique_visitors, VISITOR_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
     return q
 
 
-def run_bounces(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
+def run_bounces(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
     out = sl.bounce_stream(pages(spark, d))
     q = _finish(_start(out, _batches_to(d.bounces), d.checkpoint("bounces"), trigger, "bounces"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         close_topic(spark, d.bounces, BOUNCE_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})
     return q
 
@@ -203,12 +203,12 @@ def change_stream(spark: SparkSession, change_topics: list[str], files_per_batch
 
 
 def run_route(spark: SparkSession, d: Deployment, change_topics: list[str], rules_path: str, trigger: Trigger = DRAIN,
-              files_per_batch: int | None = 1, close: bool = True) -> StreamingQuery:
+              files_per_batch: int | None = 1, final: bool = False) -> StreamingQuery:
     """Database changes to fact topics, dimension snapshots and the unrouted output."""
     changes = change_stream(spark, change_topics, files_per_batch)
     writer = sc.route_writer(spark, d.changes, rules_path)
     q = _finish(_start(changes, writer, d.checkpoint("route"), trigger, "route"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         end = {"create_time": "2100-01-01 00:00:00"}
         for topic in ("dwd_order_info", "dwd_order_detail", "dwd_payment_info", *PRODUCT_FACTS):
             path = d.changes.fact_topic(topic)
@@ -222,21 +222,21 @@ def facts(spark: SparkSession, d: Deployment, sink_table: str) -> DataFrame:
     return read_topic(spark, d.changes.fact_topic(sink_table), stt.FACT_TOPIC_SCHEMA, d.files_per_batch)
 
 
-def run_order_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
+def run_order_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
     orders = stt.timed_orders(facts(spark, d, "dwd_order_info"))
     lines = stt.timed_lines(facts(spark, d, "dwd_order_detail"))
     writer = stt.order_wide_writer(spark, d.changes, d.order_wide)
     q = _finish(_start(stt.order_line_stream(orders, lines), writer, d.checkpoint("order_wide"), trigger, "order_wide"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         close_topic(spark, d.order_wide, WIDE_SCHEMA, "detail_id", {"create_time": _end_time()})
     return q
 
 
-def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, close: bool = True) -> StreamingQuery:
+def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
     wide = read_topic(spark, d.order_wide, WIDE_SCHEMA, d.files_per_batch)
     out = stt.payment_wide_stream(facts(spark, d, "dwd_payment_info"), wide)
     q = _finish(_start(out, _batches_to(d.payment_wide), d.checkpoint("payment_wide"), trigger, "payment_wide"), trigger)
-    if trigger.available_now and close:
+    if trigger.available_now and final:
         close_topic(spark, d.payment_wide, PAYMENT_WIDE_SCHEMA, "payment_id", {"payment_create_time": _end_time()})
     return q
 
@@ -274,19 +274,23 @@ def latest_counts(spark: SparkSession, d: Deployment) -> DataFrame:
 
 
 def run_all_layers(spark: SparkSession, raw_log_topic: str, change_topics: list[str], rules_path: str, root: str,
-                   trigger: Trigger = DRAIN) -> list[StreamingQuery]:
-    """Start every layer; in drain mode each runs to the end of its input before the next."""
+                   trigger: Trigger = DRAIN, final: bool = False) -> list[StreamingQuery]:
+    """Start every layer; in drain mode each runs to the end of its input before the next.
+
+    A drain can be repeated when more input has arrived. With ``final`` the last windows
+    are given out as well, and the deployment must not be run again: later rows are late.
+    """
     d = Deployment(root)
     return [
         run_archive(spark, d, raw_log_topic, trigger),
-        run_split(spark, d, raw_log_topic, trigger),
-        run_route(spark, d, change_topics, rules_path, trigger),
-        run_unique_visitors(spark, d, trigger),
-        run_bounces(spark, d, trigger),
+        run_split(spark, d, raw_log_topic, trigger, final=final),
+        run_route(spark, d, change_topics, rules_path, trigger, final=final),
+        run_unique_visitors(spark, d, trigger, final=final),
+        run_bounces(spark, d, trigger, final=final),
         run_visitor_stats(spark, d, trigger),
         run_keyword_stats(spark, d, trigger),
-        run_order_wide(spark, d, trigger),
-        run_payment_wide(spark, d, trigger),
+        run_order_wide(spark, d, trigger, final=final),
+        run_payment_wide(spark, d, trigger, final=final),
         run_province_stats(spark, d, trigger),
         run_product_stats(spark, d, trigger),
         run_running_counts(spark, d, change_topics, trigger),
