@@ -24,12 +24,9 @@ WORDS = 5
 SIMILAR = 0.8
 #: Counters for token frequencies; tokens that share one count as equally rare.
 COUNTERS = 4096
-BLANKS = "\t\x0b\x0c\r"
-
-
-def words_of(text: Column) -> Column:
-    """Words set apart by white space; empty strings may be among them."""
-    return F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ")
+#: A character of a word; white space between words is ASCII.
+WORD = r"[^ \t\x0B\f\r]"
+BLANKS = r"[ \t\x0B\f\r]+"
 
 
 def token_sets(texts: DataFrame) -> DataFrame:
@@ -38,11 +35,13 @@ def token_sets(texts: DataFrame) -> DataFrame:
     A line of fewer than five words is one token; lines without words have no set.
     """
     line = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    line = line.filter(F.trim(F.translate("said", BLANKS, " " * len(BLANKS))) != "")
-    words = F.array_remove(words_of(F.col("said")), "")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
-    tokens = F.array_distinct(F.transform(starts, lambda i: F.hash(F.slice("words", i, WORDS))))
-    each = line.select("doc_id", "line", words.alias("words")).select("doc_id", "line", tokens.alias("tokens"))
+    words = F.array_remove(F.split("said", BLANKS), "")
+    line = line.filter(F.col("said").rlike(WORD)).select("doc_id", "line", words.alias("words"))
+    line = line.select("doc_id", "line", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    runs = F.greatest(F.size("words") - WORDS + 1, F.lit(1))
+    side_by_side = F.arrays_zip(*[F.slice("words", at, runs).alias(f"word{at}") for at in range(1, WORDS + 1)])
+    tokens = F.array_distinct(F.transform(side_by_side, lambda run: F.hash(run)))
+    each = line.select("doc_id", "line", tokens.alias("tokens"))
     each = each.select(F.xxhash64("tokens").alias("set_id"), F.struct("doc_id", "line", "tokens").alias("first"))
     return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
 
@@ -100,13 +99,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = text_of(docs, F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null")
     kept = first_lines(texts).groupBy(F.col("doc_id").alias("_kept_id")).agg(F.sort_array(F.collect_list("line")).alias("_kept"))
-    lines = F.split("text", "\n")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.trim(F.translate(F.get(lines, i), BLANKS, "    ")) == "")
+    blank = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: ~F.get("_lines", i).rlike(WORD))
     order = F.array_sort(F.array_union(F.coalesce("_kept", F.array().cast("array<int>")), blank))
-    text = F.array_join(F.transform(order, lambda i: F.get(lines, i)), "\n")
-    whole = F.col("text").isNull() | F.col("doc_id").isNull()
-    joined = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left")
-    return joined.withColumn("text", F.when(whole, F.col("text")).otherwise(text)).drop("_kept_id", "_kept")
+    text = F.array_join(F.transform(order, lambda i: F.get("_lines", i)), "\n")
+    whole = F.col("text").isNull() | F.col("doc_id").isNull() | (F.size("_kept") == F.size("_lines"))
+    joined = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left").withColumn("_lines", F.split("text", "\n"))
+    return joined.withColumn("text", F.when(whole, F.col("text")).otherwise(text)).drop("_kept_id", "_kept", "_lines")
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
