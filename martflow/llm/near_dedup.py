@@ -7,13 +7,16 @@ shingle's process ends once its next arrival is later than all registers of its
 
 Texts with an equal band of registers are candidates, and candidates are compared by
 their exact shingle sets. A bucket of candidates isn't compared pair by pair: all its
-texts are held against one of them first, and only those that ended up in another group
-than most of the bucket are then held against the rest.
+texts are held against one of them first. Texts of buckets that this leaves in several
+groups are then held against those with which they share one of their rarest shingles,
+as similar texts must: a large group of copies that differ too much to be linked has few
+such pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,9 @@ WORDS = 5
 SIMILAR = 0.8
 #: Texts of similarity 0.8 share no band with a probability of 0.0002.
 BANDS, ROWS = 28, 6
+#: Counters for shingle frequencies. Shingles that share one count as equally rare, which
+#: only adds candidates, and hardly to large groups: their shingles stand out.
+COUNTERS = 1 << 20
 #: Characters that are hashed together, to bound a task's memory.
 CHUNK = 2_000_000
 
@@ -134,19 +140,43 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return map_columns(text_of(docs, F.col("doc_id").alias("key")), "text_id long, shingles array<long>", task)
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of text ids whose shingle sets have a Jaccard similarity of SIMILAR."""
-    pairs = stage(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+def sets_of(wanted: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored shingle sets of the text ids in ``wanted``."""
     keys = texts.join(wanted, "text_id").select(F.col("doc_id").alias("wanted_id")).distinct()
-    sets = shingle_sets(docs.join(keys, F.col("doc_id") == F.col("wanted_id"), "left_semi")).dropDuplicates(["text_id"])
-    sets = stage(sets, "shingles")
+    sets = shingle_sets(docs.join(keys, F.col("doc_id") == F.col("wanted_id"), "left_semi"))
+    return stage(sets.dropDuplicates(["text_id"]), "shingles")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of text ids whose shingle sets have a Jaccard similarity of SIMILAR."""
     side = lambda name: sets.select(F.col("text_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return both.filter(shared >= SIMILAR * (sizes - shared)).select("a", "b")
 
 
+def rarest(sets: DataFrame) -> DataFrame:
+    """``text_id``, ``size`` of its set, and the ``shingle`` at each place ``at`` of its prefix.
+
+    With all sets in one order, rare shingles first, similar sets share one of their prefixes.
+    """
+    counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toPandas()  # at most COUNTERS rows
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy(np.int64)] = counted["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def task(batches: Iterator[dict]) -> Iterator[dict]:
+        for batch in batches:
+            found = [np.array(s, np.int64) for s in batch["shingles"]]
+            ranked = [s[np.lexsort((s, shared.value[s % COUNTERS]))] for s in found]
+            heads = [s[: len(s) - math.ceil(len(s) * SIMILAR - 1e-9) + 1] for s in ranked]
+            yield {"text_id": batch["text_id"], "size": list(map(len, found)), "heads": heads}
+
+    heads = map_columns(sets, "text_id long, size int, heads array<long>", task)
+    return heads.select("text_id", "size", F.posexplode("heads").alias("at", "shingle"))
+
+
 def group_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the least key in its group, for every document.
 
@@ -160,17 +190,24 @@ def group_texts(docs: DataFrame) -> DataFrame:
     members = texts.select("text_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("text_id").alias("a"), F.max("text_id").alias("most")).filter("a < most")
     members = stage(members.join(shared.select("bucket", "a"), "bucket"), "buckets")
-    tested = members.filter("text_id <> a").select("a", F.col("text_id").alias("b")).distinct()
-    links = stage(similar_pairs(tested, texts, docs), "similar")
+    tested = stage(members.filter("text_id <> a").select("a", F.col("text_id").alias("b")).distinct(), "tested")
+    compared = tested.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    sets = sets_of(compared, texts, docs)
+    links = stage(similar_pairs(tested, sets), "similar")
 
     joined = members.join(connected_components(links), F.col("text_id") == F.col("node"), "left")
     placed = stage(joined.select("bucket", "text_id", F.coalesce("component", "text_id").alias("part")), "parts")
     parts = placed.groupBy("bucket", "part").count().groupBy("bucket")
     split = parts.agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    odd = placed.join(split, "bucket").filter("part <> main").select("bucket", F.col("text_id").alias("odd"), F.col("part").alias("odd_part"))
-    met = placed.join(odd, "bucket").filter("part <> odd_part")
-    left = met.select(F.least("text_id", "odd").alias("a"), F.greatest("text_id", "odd").alias("b")).distinct()
-    links = links.union(similar_pairs(left.join(stage(tested, "tested"), ["a", "b"], "left_anti"), texts, docs))
+    mixed = placed.join(split, "bucket").groupBy("text_id", "part").agg(F.max(F.col("part") != F.col("main")).alias("odd"))
+    mixed = stage(mixed, "mixed")
+    heads = stage(rarest(sets.join(mixed, "text_id", "left_semi")).join(mixed, "text_id"), "prefixes")
+    enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & (left >= enough)
+    met = heads.filter("odd").alias("x").join(heads.alias("y"), apart)
+    pairs = met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
+    links = links.union(similar_pairs(pairs.join(tested, ["a", "b"], "left_anti"), sets))
 
     groups = connected_components(links).withColumnRenamed("node", "text_id")
     of_text = texts.join(groups, "text_id", "left").select("text_id", "doc_id", F.coalesce("component", "text_id").alias("part"))
