@@ -10,6 +10,7 @@ SUMMARY_DELAY_MS = 11_000
 WINDOW_MS = 10_000
 SEQ_BLOCK = 1 << 16
 MAX_BLOCKS = 100_000
+HOUR_MS = 3_600_000
 
 
 def is_entry(last_page_id: Column) -> Column:
@@ -50,6 +51,33 @@ def unique_visitors(pages: DataFrame) -> DataFrame:
     )
 
 
+def sessions(pages: DataFrame) -> DataFrame:
+    """One row per entry page of a device, with the pages up to its next entry page.
+
+    Pages look for their entry within the device's hour first, and only the last entry of
+    each hour is carried on to later hours, so a busy device's pages are sorted by hour and
+    never all in one task. Pages before a device's first entry belong to no session.
+    """
+    entry = F.when(is_entry(F.col("last_page_id")), F.struct("ts", "seq"))
+    hour = F.floor(F.col("ts") / HOUR_MS).alias("hour")
+    placed = pages.filter(F.col("mid").isNotNull()).select("seq", "mid", "ch", "ts", "page_id", "during_time", hour, entry.alias("entry"))
+    before = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = placed.groupBy("mid", "hour").agg(F.max("entry").alias("latest"))
+    carried = hours.select("mid", "hour", F.max("latest").over(before).alias("carried"))
+    so_far = Window.partitionBy("mid", "hour").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    opened = placed.withColumn("opened", F.max("entry").over(so_far)).join(carried, ["mid", "hour"])
+    opened = opened.withColumn("visit", F.coalesce("opened", "carried")["seq"]).filter(F.col("visit").isNotNull())
+    path = F.array_sort(F.collect_list(F.struct("ts", "seq", "page_id")))
+    return opened.groupBy(F.col("visit").alias("seq"), "mid").agg(
+        F.max(F.when(F.col("seq") == F.col("visit"), F.col("ch"))).alias("ch"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("n_pages"),
+        F.sum(F.coalesce("during_time", F.lit(0))).alias("dur_sum"),
+        F.transform(path, lambda page: page["page_id"]).alias("page_ids"),
+    )
+
+
 def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Entry pages with no non-entry page of the same device in [t, t + timeout).
 
