@@ -8,6 +8,7 @@ take new files in order of arrival. The Kafka forms carry each record as JSON te
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,20 @@ class Trigger:
 DRAIN = Trigger()
 
 
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def read_topic(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A folder topic as a streaming DataFrame, optionally limited to a few files per batch."""
+    """A folder topic as a streaming DataFrame, optionally limited to a few files per batch.
+
+    A topic that nothing has been written to yet is created, so that jobs may start before
+    those whose output they read.
+    """
+    files, folder = _folder(spark, path)
+    files.mkdirs(folder)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,30 +60,29 @@ def write_topic(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = DR
 
 
 def write_batch(df: DataFrame, topic: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to ``<topic>/batch=<id>``, replacing a half-written earlier try.
+    """Write one micro-batch to ``<topic>/batch=<id>``, exactly once.
 
-    Re-running a batch after a failure rewrites the same folder, so each batch lands
-    exactly once whatever happened before.
+    The files go to a hidden folder that is renamed when complete, so readers see all of a
+    batch or nothing. A batch that is there already stays as it is: if a job stops before it
+    notes the batch as done and runs it again, readers don't meet its rows a second time.
     """
-    writer = df.write.mode("overwrite")
+    files, target = _folder(df.sparkSession, os.path.join(topic, f"batch={batch_id}"))
+    if files.exists(target):
+        return
+    hidden = os.path.join(topic, f".writing-{uuid.uuid4().hex}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(topic, f"batch={batch_id}"))
+    writer.parquet(hidden)
+    if not files.rename(_folder(df.sparkSession, hidden)[1], target):
+        raise OSError(f"could not move the finished batch to {target}")
 
 
 def completed_batches(spark: SparkSession, topic: str) -> list[int]:
     """Ids of the batches fully written to a topic, ascending (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(topic)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    files, path = _folder(spark, topic)
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
 
 def read_batches(spark: SparkSession, topic: str) -> DataFrame:

@@ -6,8 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from martflow.session import new_work_dir
 from martflow.streaming import logs as sl
-from martflow.streaming.topics import read_topic, rows_dropped_by_watermark, write_batch
+from martflow.streaming.topics import read_topic, rows_dropped_by_watermark, write_batch, write_topic
 
 PAGE_SCHEMA = "seq bigint, mid string, last_page_id string, page_id string, is_new string, ar string, ch string, vc string, ts bigint"
 END = 4_102_444_800_000
@@ -27,7 +28,7 @@ def drain(spark, df, out):
 def topic_of(spark, batches):
     where = tempfile.mkdtemp(prefix="topic-")
     for i, rows in enumerate(batches):
-        write_batch(spark.createDataFrame(rows, PAGE_SCHEMA), where, i)
+        write_batch(spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(1), where, i)  # one file, read as one batch
     return read_topic(spark, where, PAGE_SCHEMA + ", batch bigint", files_per_batch=1)
 
 
@@ -54,7 +55,8 @@ def test_daily_visitor_is_emitted_once_per_device_and_day(spark):
 
 
 def test_rows_behind_the_watermark_are_counted(spark):
-    batches = [[page(1, "a", 100_000), page(2, "a", 200_000)], [page(3, "a", 10_000)]]
+    # A batch's watermark applies to late rows from the batch after the next one on.
+    batches = [[page(1, "a", 100_000), page(2, "a", 200_000)], [page(3, "a", 200_001)], [page(4, "a", 10_000)]]
     stream = topic_of(spark, batches).withColumn("t", F.timestamp_millis("ts")).withWatermark("t", "1 second")
     counted = stream.groupBy(F.window("t", "10 seconds")).count()
     out = tempfile.mkdtemp(prefix="late-") + "/out"
@@ -62,3 +64,13 @@ def test_rows_behind_the_watermark_are_counted(spark):
         "append").trigger(availableNow=True).start()
     q.awaitTermination()
     assert rows_dropped_by_watermark(q) == 1
+
+
+def test_a_batch_written_again_reaches_readers_once(spark):
+    work = new_work_dir(spark, "written-again")
+    topic, seen = f"{work}/topic", f"{work}/seen"
+    rows = read_topic(spark, topic, "seq long, batch bigint")  # starts before the topic has any rows
+    for batch_id in (0, 0, 1):
+        write_batch(spark.range(3).selectExpr(f"id + {10 * batch_id} AS seq"), topic, batch_id)
+        write_topic(rows, seen, f"{work}/checkpoint").awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(seen).collect()) == [0, 1, 2, 10, 11, 12]
