@@ -22,7 +22,7 @@ from martflow.sources.stage import stage
 
 WORDS = 5
 SIMILAR = 0.8
-#: Counters for token frequencies; tokens that share one count as equally rare.
+#: Counters for token frequencies, a power of two; tokens that share one count as equally rare.
 COUNTERS = 4096
 #: A character of a word; white space between words is ASCII.
 WORD = r"[^ \t\x0B\f\r]"
@@ -30,7 +30,7 @@ BLANKS = r"[ \t\x0B\f\r]+"
 
 
 def token_sets(texts: DataFrame) -> DataFrame:
-    """``tokens`` of each distinct line, as 32-bit hashes, and the line's first place.
+    """``tokens`` of each distinct line, as 64-bit hashes, and the line's first place.
 
     A line of fewer than five words is one token; lines without words have no set.
     """
@@ -40,19 +40,26 @@ def token_sets(texts: DataFrame) -> DataFrame:
     line = line.select("doc_id", "line", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     runs = F.greatest(F.size("words") - WORDS + 1, F.lit(1))
     side_by_side = F.arrays_zip(*[F.slice("words", at, runs).alias(f"word{at}") for at in range(1, WORDS + 1)])
-    tokens = F.array_distinct(F.transform(side_by_side, lambda run: F.hash(run)))
+    tokens = F.array_distinct(F.transform(side_by_side, lambda run: F.xxhash64(run)))
     each = line.select("doc_id", "line", tokens.alias("tokens"))
     each = each.select(F.xxhash64("tokens").alias("set_id"), F.struct("doc_id", "line", "tokens").alias("first"))
     return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
 
 
 def rare_first(sets: DataFrame) -> Column:
-    """The tokens of a set in the order of their frequency over all sets, ties by hash."""
+    """The tokens of a set in the order of their frequency over all sets, ties by hash.
+
+    A token's lowest bits name its counter. The counter's rank takes their place, in front
+    of all others, so that different tokens stay different and sort as plain numbers.
+    """
     counter = F.pmod("token", F.lit(COUNTERS)).alias("counter")
     counted = sets.select(F.explode("tokens").alias("token")).groupBy(counter).count()
     counts = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows
-    listed = F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<long>")
-    key = lambda token: F.get(listed, F.pmod(token, F.lit(COUNTERS))) * F.lit(2**32) + token
+    ranks = {c: rank for rank, c in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0)))}
+    listed = F.split(F.lit(",".join(str(ranks[c] - COUNTERS // 2) for c in range(COUNTERS))), ",").cast("array<long>")
+    bits = COUNTERS.bit_length() - 1
+    rank = lambda token: F.get(listed, F.pmod(token, F.lit(COUNTERS)).cast("int"))
+    key = lambda token: F.shiftleft(rank(token), 64 - bits).bitwiseOR(F.shiftrightunsigned(token, bits))
     return F.sort_array(F.transform("tokens", key))
 
 
@@ -73,7 +80,9 @@ def first_lines(texts: DataFrame) -> DataFrame:
     sets = stage(token_sets(texts), "token-sets")
     size = F.size("tokens")
     prefix = F.slice(rare_first(sets), F.lit(1), size - F.ceil(size * SIMILAR).cast("int") + 1)
-    heads = sets.select("set_id", size.alias("size"), F.posexplode(prefix).alias("at", "token")).repartition("token")
+    heads = sets.select("set_id", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
+    # Half the size; tokens that share a short hash only add pairs, and pairs are compared by whole tokens.
+    heads = heads.withColumn("token", F.hash("token")).repartition("token")
     drawn = F.min(F.xxhash64("set_id", "token")).alias("least")  # another set for every token
     shared = heads.groupBy("token").agg(drawn, F.count("*").alias("sets")).filter("sets > 1")
     heads = stage(heads.join(shared.select("token", "least"), "token"), "prefixes")

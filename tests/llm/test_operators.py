@@ -128,6 +128,12 @@ def test_line_dedup_equals_comparing_all_pairs(docs, none):
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_short_lines_that_share_a_32_bit_hash_both_stay(spark):
+    lines = "item12662\nitem338877\nitem289347\nitem292464"  # two pairs made up to share one
+    docs = spark.createDataFrame([(1, lines), (2, "item338877\nlast")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: lines, 2: "last"}
+
+
 def test_near_dedup_equals_comparing_all_pairs(spark, docs, none):
     sets = [line_tokens((t or "").lower()) for t in texts()]
     group = list(range(len(sets)))
