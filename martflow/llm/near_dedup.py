@@ -5,6 +5,9 @@ at random registers, faster the more often it occurs, and a register keeps the s
 that came first. Two registers agree with the texts' probability Jaccard similarity. A
 shingle's process ends once its next arrival is later than all registers of its text.
 
+A text that repeats shingles gets a second signature that takes each of them once: its
+near copy may not repeat them, and similarity counts each once.
+
 Texts with an equal band of registers are candidates, and candidates are compared by
 their exact shingle sets. A bucket of candidates isn't compared pair by pair: all its
 texts are held against one of them first. Texts of buckets that this leaves in several
@@ -93,6 +96,17 @@ def band_hashes(found: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def buckets(owner: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts: int) -> list[np.ndarray]:
+    """The band hashes of each text, with shingles weighted by their counts and all alike."""
+    found = list(band_hashes(signatures(owner, shingle, 1 + np.log(times), texts, BANDS * ROWS)))
+    repeating = np.unique(owner[times > 1])  # for all others both signatures are the same
+    own = np.isin(owner, repeating)
+    alike = signatures(np.searchsorted(repeating, owner[own]), shingle[own], np.ones(own.sum()), len(repeating), BANDS * ROWS)
+    for text, bands in zip(repeating, band_hashes(alike), strict=True):
+        found[text] = np.union1d(found[text], bands)
+    return found
+
+
 def in_chunks(batch: dict) -> Iterator[tuple[list, list[list[str]]]]:
     """Keys and words of the texts, about CHUNK characters at a time; texts without words are left out."""
     keys, texts, size = [], [], 0
@@ -120,8 +134,7 @@ def sign(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for keys, texts in in_chunks(batch):
                 owner, shingle, times = shingles(texts)
-                bands = band_hashes(signatures(owner, shingle, 1 + np.log(times), len(texts), BANDS * ROWS))
-                yield {"key": keys, "text_id": [text_id(t) for t in texts], "bands": list(bands)}
+                yield {"key": keys, "text_id": [text_id(t) for t in texts], "bands": buckets(owner, shingle, times, len(texts))}
 
     return map_columns(text_of(docs, F.col("doc_id").alias("key")), "key long, text_id long, bands array<long>", task)
 

@@ -146,6 +146,15 @@ def test_near_dedup_equals_comparing_all_pairs(spark, docs, none):
     assert near_dedup.group_texts(none).count() == 0
 
 
+def test_near_dedup_finds_copies_that_repeat_a_passage(spark):
+    rows = []
+    for i in range(20):
+        words = [f"p{i}w{j}" for j in range(100)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:30] * 30 + words[30:]))]
+    groups = near_dedup.group_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in groups} == {i: i - i % 2 for i in range(40)}
+
+
 def test_token_totals_ignore_a_batch_that_comes_twice(spark, docs):
     counts = token_counts.count_tokens(docs, tokenizer_file(packing.RANKS))
     changes = counts.selectExpr("source", "lang", "'t' tokenizer", "cast(null as long) old_tokens", "tokens new_tokens")
