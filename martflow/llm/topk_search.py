@@ -64,7 +64,7 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
             new = np.flatnonzero(met & fresh)
             fresh[new] = False
             seen, scores = np.concatenate([seen, new]), np.concatenate([scores, table[new] @ wanted])
-            if len(seen) > k:
+            if len(seen) >= k:
                 least = np.partition(scores, -k)[-k]
                 kept = scores >= least
                 seen, scores = seen[kept], scores[kept]

@@ -68,6 +68,15 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert topk_search.search(vectors.limit(0), vectors.limit(0), 7).count() == 0
 
 
+def test_search_goes_on_after_meeting_just_as_many_as_wanted():
+    table = np.random.default_rng(5).integers(-1000, 1000, (400, 2))
+    asked = np.array([[900, 900], [1, 1]])
+    for k in range(60, 130):
+        got = topk_search.best_of_block(np.arange(400), table, np.array([-1, -2]), asked, k)
+        want = [(-1 - q, i, -s) for q in range(2) for s, i in sorted((-int(asked[q] @ v), i) for i, v in enumerate(table))[:k]]
+        assert got == want
+
+
 def test_chat_examples_read_back_whole(spark):
     # Made-up turns; some hold the format's own markers or lack a role, number or text.
     turns = [
