@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from martflow.llm.corpus import documents, map_columns, text_of, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
+#: Stands for a blank in pieces. Where a text has this character itself, it is spelled in bytes.
 BLANK = "▁"
+#: Takes the place of a text's own BLANK in a lattice. No piece has it, nor any valid text.
+OWN_BLANK = "\ud800"
 #: Lattice nodes remembered in one Python process, about 250 MB.
 REMEMBERED = 700_000
 #: Longer ends of words are not looked up again, which keeps long words cheap.
@@ -53,8 +56,8 @@ class Vocabulary:
     def decode(self, ids: list[int]) -> str:
         """The text whose pieces these are."""
         byte = {i: bytes([b]) for b, i in self.bytes.items()}
-        data = b"".join(byte.get(i) or self.pieces[i].encode() for i in ids)
-        return data.decode("utf-8", "replace").replace(BLANK, " ")[1:]
+        data = b"".join(byte.get(i) or self.pieces[i].replace(BLANK, " ").encode() for i in ids)
+        return data.decode("utf-8", "replace")[1:]
 
 
 class Lattice(dict):
@@ -94,7 +97,7 @@ class Lattice(dict):
         self.ends, self.log, self.next, self.piece = self.columns
 
     def __missing__(self, word: str) -> int:
-        left = BLANK + word
+        left = BLANK + word.replace(BLANK, OWN_BLANK)
         ahead: list[int] = [0]  # nodes of what follows each position, nearest first
         for at in range(len(left) - 1, -1, -1):
             rest = left[at:] if len(left) - at <= SHARED else None
@@ -117,8 +120,9 @@ class Lattice(dict):
             elif found is None:
                 break
         if not self.vocabulary.known.get(chars[0]):
-            data = chars[0].encode("utf-8", "replace")
-            single = self.vocabulary.bytes[data[0]] if len(data) == 1 else -ord(chars[0])
+            char = BLANK if chars[0] == OWN_BLANK else chars[0]
+            data = char.encode("utf-8", "replace")
+            single = self.vocabulary.bytes[data[0]] if len(data) == 1 else -ord(char)
             edges.append((single, self.vocabulary.rare * len(data), ahead[0]))
         total = self.total
         ways = sorted([(log + total[node], node, piece) for piece, log, node in edges], reverse=True)

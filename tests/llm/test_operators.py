@@ -218,6 +218,15 @@ def test_segmentations_are_distinct_and_read_back(docs, none):
     assert subword_sampling.sample_pieces(none, path).count() == 0
 
 
+def test_segmentations_keep_the_character_that_marks_blanks():
+    with open(tokenizer_file(subword_sampling.VOCABULARY), "rb") as f:
+        vocabulary = subword_sampling.Vocabulary(f.read())
+    lattice = subword_sampling.Lattice(vocabulary)
+    for text in ("▁", "a▁the cat ▁▁ ▁the", "the▁", " ▁ the  "):
+        for _, _, pieces in lattice.sample(text, 5, np.random.default_rng(1)):
+            assert vocabulary.decode(pieces) == text
+
+
 def test_segmentations_are_drawn_by_their_probability():
     with open(tokenizer_file(subword_sampling.VOCABULARY), "rb") as f:
         lattice = subword_sampling.Lattice(subword_sampling.Vocabulary(f.read()))
