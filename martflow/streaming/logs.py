@@ -22,6 +22,8 @@ DAY_MS = 24 * 3600 * 1000
 # Join key given to heartbeats on the side of a join whose key Spark infers to be non-null;
 # it matches no device, but keeps the heartbeat from being filtered out before the watermark.
 HEARTBEAT_KEY = "\u0000heartbeat"
+# A watermark delay longer than any feed: no page is too late, and no state expires.
+NO_CUT_OFF = "1000000 days"
 
 
 def is_heartbeat(key: str = "seq") -> Column:
@@ -129,17 +131,18 @@ def _first_entry_of_day(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
     if not state.exists:
         yield group.head(1)[list(VISITOR_COLUMNS)]
     state.update((True,))
-    state.setTimeoutTimestamp(int(group["ts"].max()) + DAY_MS)
+    state.setTimeoutTimestamp(max(int(group["ts"].max()), 0) + DAY_MS)
 
 
 def unique_visitors_stream(pages: DataFrame, delay: str = "31 hours") -> DataFrame:
     """Daily unique visitors from a page stream; each (device, day) is emitted once, never retracted.
 
     The state of a (device, day) expires one day of event time after its last write.
-    The watermark delay exceeds the worst lateness of the feed, so an entry page is only
-    dropped when it arrives after its day's state could already have expired.
+    An entry page that arrives later than ``delay`` is dropped, as its day's state could
+    already have expired; with NO_CUT_OFF none is, and the state is kept for good.
     """
-    timed = pages.withColumn("t", F.timestamp_millis("ts")).withWatermark("t", delay)
+    time = F.timestamp_millis(F.greatest("ts", F.lit(1)))  # watermarks start at 0
+    timed = pages.withColumn("t", time).withWatermark("t", delay)
     entries = timed.filter(vs.is_entry(F.col("last_page_id")) & F.col("mid").isNotNull() & ~is_heartbeat())
     keyed = entries.withColumn("dt", vs.utc_day(F.col("ts"))).select(*VISITOR_COLUMNS, "t")
     return keyed.groupBy("mid", "dt").applyInPandasWithState(

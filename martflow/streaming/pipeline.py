@@ -159,7 +159,8 @@ def pages(spark: SparkSession, d: Deployment) -> DataFrame:
 
 
 def run_unique_visitors(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
-    out = sl.unique_visitors_stream(pages(spark, d))
+    """Daily visitors. A drained run counts every device and day, however late its pages arrive."""
+    out = sl.unique_visitors_stream(pages(spark, d), **({"delay": sl.NO_CUT_OFF} if trigger.available_now else {}))
     q = _finish(_start(out, _batches_to(d.unique_visitors), d.checkpoint("unique_visitors"), trigger, "uv"), trigger)
     if trigger.available_now and final:
         close_topic(spark, d.unique_visitors, VISITOR_TOPIC_SCHEMA, "seq", {"ts": END_OF_INPUT_MS})

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from martflow.session import new_work_dir
 from martflow.streaming import logs as sl
-from martflow.streaming.topics import read_topic, rows_dropped_by_watermark, write_batch, write_topic
+from martflow.streaming import pipeline as pl
+from martflow.streaming.topics import read_batches, read_topic, rows_dropped_by_watermark, write_batch, write_topic
 
 PAGE_SCHEMA = "seq bigint, mid string, last_page_id string, page_id string, is_new string, ar string, ch string, vc string, ts bigint"
 END = 4_102_444_800_000
@@ -54,6 +55,15 @@ def test_daily_visitor_is_emitted_once_per_device_and_day(spark):
     assert len(rows) == 2 and by_day["1970-01-02"] == 4 and by_day["1970-01-01"] in (1, 2, 3)
 
 
+def test_a_drained_run_counts_visitors_however_late_they_arrive(spark):
+    day = 86_400_000
+    d = pl.Deployment(new_work_dir(spark, "late-visitors"), files_per_batch=1)
+    for i, row in enumerate([page(1, "a", 100 * day), page(2, "a", 101 * day), page(3, "a", 102 * day), page(4, "b", 0)]):
+        write_batch(spark.createDataFrame([row], PAGE_SCHEMA).coalesce(1), d.logs.page, i)
+    pl.run_unique_visitors(spark, d)
+    assert sorted(r.seq for r in read_batches(spark, d.unique_visitors).collect()) == [1, 2, 3, 4]
+
+
 def test_rows_behind_the_watermark_are_counted(spark):
     # A batch's watermark applies to late rows from the batch after the next one on.
     batches = [[page(1, "a", 100_000), page(2, "a", 200_000)], [page(3, "a", 200_001)], [page(4, "a", 10_000)]]
