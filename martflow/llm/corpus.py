@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.sources.stage import stage
 from martflow.sources.tables import read_table
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
@@ -24,6 +25,11 @@ def text_of(df: DataFrame, *keep: str) -> DataFrame:
     return df.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, stored so that rows keep their numbers."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.components import connected_components
-from martflow.llm.corpus import documents, map_columns, text_of
+from martflow.llm.corpus import documents, map_columns, numbered, text_of
 from martflow.sources.stage import stage
 
 WORDS = 5
@@ -237,6 +237,10 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group, the one with the least key."""
-    later = group_texts(docs).filter("doc_id <> group_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    """One row of each group, the one with the least key; rows without a key come last."""
+    rows = numbered(docs)
+    groups = group_texts(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    key = F.col("doc_id").cast("long")
+    place = F.struct(key.isNull().alias("keyless"), key.alias("key"), "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group_id").agg(F.min(place).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.corpus import documents, map_columns, text_of
+from martflow.llm.corpus import documents, map_columns, numbered, text_of
 from martflow.llm.text_measures import MEASURES, measure
 from martflow.sources.stage import stage
 
@@ -101,6 +101,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the rules keep."""
-    rejected = judge(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    """The rows that the rules keep, each by its own text."""
+    rows = numbered(docs)
+    verdicts = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rejected = verdicts.filter(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)

@@ -164,6 +164,16 @@ def test_near_dedup_finds_copies_that_repeat_a_passage(spark):
     assert {r["doc_id"]: r["group_id"] for r in groups} == {i: i - i % 2 for i in range(40)}
 
 
+def test_stages_decide_for_each_row_whatever_its_key(spark):
+    same, other, bad = prose(1, 90), prose(2, 90), "same " * 80
+    rows = [(1, same), (1, same), (None, same), (2, same), (2, other), (None, None)]
+    kept = near_dedup.keep_first(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, same), (2, other), (None, None)], key=str)
+    fine = [(i, prose(i, 90).replace("x", "") + ".") for i in range(60)]
+    docs = spark.createDataFrame([*fine, (7, bad), (None, bad)], "doc_id long, text string")
+    assert sorted(map(tuple, quality_rules.keep_good(spark, docs, "").collect())) == fine
+
+
 def test_token_totals_ignore_a_batch_that_comes_twice(spark, docs):
     counts = token_counts.count_tokens(docs, tokenizer_file(packing.RANKS))
     changes = counts.selectExpr("source", "lang", "'t' tokenizer", "cast(null as long) old_tokens", "tokens new_tokens")
