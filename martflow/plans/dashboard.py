@@ -12,13 +12,14 @@ from martflow.operators import orders as od
 from martflow.operators import stats as st
 from martflow.plans import summaries as sm
 from martflow.plans import trade as trade_jobs
+from martflow.sources.stage import stage
 
 DAY = "2026-03-09"
 
 
-def _orders_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    """Product summary rows of one day, built from the order rows only (all a sales ranking reads)."""
-    return sm.product_summary(spark, data_dir, TEN_SECONDS, day, orders_only=True)
+def _products_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """The stored product summary of one day."""
+    return stage(sm.product_summary(spark, data_dir, TEN_SECONDS, day), "product-summary")
 
 
 def _keywords_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
@@ -27,7 +28,7 @@ def _keywords_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
 
 def gmv(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Total sales of one day from the product summary."""
-    return db.gmv(sm.product_summary(spark, data_dir, TEN_SECONDS, day, orders_only=True), day)
+    return db.gmv(_products_on(spark, data_dir, day), day)
 
 
 def gmv_line_amount(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
@@ -62,17 +63,17 @@ def hourly_visitor_series(spark: SparkSession, data_dir: str, day: str = DAY) ->
 
 def top_brands(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The trademarks with the highest sales on one day."""
-    return db.top_sales(_orders_on(spark, data_dir, day), day, "tm_id", "tm_name", limit)
+    return db.top_sales(_products_on(spark, data_dir, day), day, "tm_id", "tm_name", limit)
 
 
 def top_categories(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The third-level categories with the highest sales on one day."""
-    return db.top_sales(_orders_on(spark, data_dir, day), day, "category3_id", "category3_name", limit)
+    return db.top_sales(_products_on(spark, data_dir, day), day, "category3_id", "category3_name", limit)
 
 
 def top_spus(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The product families with the highest sales on one day, with their order counts."""
-    return db.top_sales(_orders_on(spark, data_dir, day), day, "spu_id", "spu_name", limit, with_orders=True)
+    return db.top_sales(_products_on(spark, data_dir, day), day, "spu_id", "spu_name", limit, with_orders=True)
 
 
 def top_keywords(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 20) -> DataFrame:

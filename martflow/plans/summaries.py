@@ -55,32 +55,22 @@ def visitor_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_summary(spark, data_dir, ONE_DAY)
 
 
-def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None,
-                    orders_only: bool = False) -> DataFrame:
-    """Product summary; ``day`` keeps the windows starting on that day.
-
-    ``orders_only`` leaves out every source but the wide order rows. Sums of order
-    amounts and order counts per product group are the same either way (the other
-    sources add rows whose order measures are 0), and the log is then not read at all.
-    """
+def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None) -> DataFrame:
+    """Product summary; ``day`` keeps the windows starting on that day."""
     t = trade_jobs.trade(spark, data_dir)
-    wide = trade_jobs.wide_orders(t).select(*od.WIDE_COLUMNS)
-    if orders_only:
-        measures = st.product_measures(None, None, None, None, wide, None, None, None)
-    else:
-        events = stored_events(spark, data_dir)
-        wide = stage(wide, "order-wide")
-        payments = od.payment_wide(t.payments, wide)
-        measures = st.product_measures(
-            lg.display_log(events),
-            lg.page_log(events),
-            od.facts(t.routed, "dwd_favor_info"),
-            od.facts(t.routed, "dwd_cart_info"),
-            wide,
-            payments,
-            od.facts(t.routed, "dwd_order_refund_info"),
-            od.facts(t.routed, "dwd_comment_info"),
-        )
+    events = stored_events(spark, data_dir)
+    wide = stage(trade_jobs.wide_orders(t).select(*od.WIDE_COLUMNS), "order-wide")
+    payments = od.payment_wide(t.payments, wide)
+    measures = st.product_measures(
+        lg.display_log(events),
+        lg.page_log(events),
+        od.facts(t.routed, "dwd_favor_info"),
+        od.facts(t.routed, "dwd_cart_info"),
+        wide,
+        payments,
+        od.facts(t.routed, "dwd_order_refund_info"),
+        od.facts(t.routed, "dwd_comment_info"),
+    )
     measures = measures.filter(_in_day(F.col("ts"), day))
     return st.enrich_products(st.product_stats(measures, size), od.products(t.state))
 

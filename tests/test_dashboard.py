@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from martflow.operators import stats
 from martflow.plans import dashboard as jobs
 from tests.conftest import assert_same, duck
 
@@ -35,3 +36,11 @@ def test_job_matches_sql(spark, request, which, job, sql):
 def test_empty_day_has_zero_sales(spark, sf_dir):
     row = jobs.gmv(spark, sf_dir, day="2001-01-01").collect()
     assert len(row) == 1 and row[0]["gmv"] == 0
+
+
+def test_sales_come_from_the_whole_product_summary(spark, sf_dir, monkeypatch):
+    sources, measures = [], stats.product_measures
+    monkeypatch.setattr(stats, "product_measures", lambda *parts: sources.append(parts) or measures(*parts))
+    jobs.gmv(spark, sf_dir)
+    jobs.top_brands(spark, sf_dir)
+    assert len(sources) == 2 and all(part is not None for parts in sources for part in parts)
