@@ -81,16 +81,18 @@ def visit_ratios(uv: Column, pv: Column, sv: Column, uj: Column, dur: Column) ->
     }
 
 
-def visitor_comparison(visitor_stats: DataFrame, day: str) -> DataFrame:
-    """Five metric rows (uv, pv and the three ratios) with a 'new' and an 'old' column."""
+def comparison_sums() -> list[Column]:
+    """Sums of each visitor measure over new visitors and over all others."""
     is_new = F.coalesce(F.col("is_new") == "1", F.lit(False))
-    sums = day_rows(visitor_stats, day).agg(
-        *[
-            F.coalesce(F.sum(F.when(flag, F.col(m))), F.lit(0)).cast("bigint").alias(f"{g}_{m}")
-            for g, flag in (("new", is_new), ("old", ~is_new))
-            for m in VISITOR_MEASURES
-        ]
-    )
+    return [
+        F.coalesce(F.sum(F.when(flag, F.col(m))), F.lit(0)).cast("bigint").alias(f"{g}_{m}")
+        for g, flag in (("new", is_new), ("old", ~is_new))
+        for m in VISITOR_MEASURES
+    ]
+
+
+def comparison_rows(sums: DataFrame, *keep: str) -> DataFrame:
+    """Five metric rows for each row of ``sums``, beside its columns ``keep``."""
     metrics = []
     for g in ("new", "old"):
         c = {m: F.col(f"{g}_{m}") for m in VISITOR_MEASURES}
@@ -104,25 +106,30 @@ def visitor_comparison(visitor_stats: DataFrame, day: str) -> DataFrame:
                 r["pages_per_visit"].alias("pages_per_visit"),
             ).alias(g)
         )
-    wide = sums.select(*metrics)
+    wide = sums.select(*keep, *metrics)
     names = ("uv", "pv", "bounce_rate", "seconds_per_visit", "pages_per_visit")
     rows = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(f"new.{n}").alias("new"), F.col(f"old.{n}").alias("old")) for n in names])
-    return wide.select(F.inline(rows))
+    return wide.select(*keep, F.inline(rows))
+
+
+def visitor_comparison(visitor_stats: DataFrame, day: str) -> DataFrame:
+    """Five metric rows (uv, pv and the three ratios) with a 'new' and an 'old' column."""
+    return comparison_rows(day_rows(visitor_stats, day).agg(*comparison_sums()))
+
+
+def hourly_sums() -> list[Column]:
+    return [
+        F.sum("uv_ct").cast("bigint").alias("uv_ct"),
+        F.sum("pv_ct").cast("bigint").alias("pv_ct"),
+        F.sum("uj_ct").cast("bigint").alias("uj_ct"),
+        F.coalesce(F.sum(F.when(F.col("is_new") == "1", F.col("uv_ct"))), F.lit(0)).cast("bigint").alias("new_uv"),
+    ]
 
 
 def visitors_by_hour(visitor_stats: DataFrame, day: str) -> DataFrame:
     """Per UTC hour of stt, ascending: uv, pv, bounces and new visitors."""
-    return (
-        day_rows(visitor_stats, day)
-        .groupBy(F.hour("stt").cast("int").alias("hour"))
-        .agg(
-            F.sum("uv_ct").cast("bigint").alias("uv_ct"),
-            F.sum("pv_ct").cast("bigint").alias("pv_ct"),
-            F.sum("uj_ct").cast("bigint").alias("uj_ct"),
-            F.coalesce(F.sum(F.when(F.col("is_new") == "1", F.col("uv_ct"))), F.lit(0)).cast("bigint").alias("new_uv"),
-        )
-        .orderBy("hour")
-    )
+    hours = day_rows(visitor_stats, day).groupBy(F.hour("stt").cast("int").alias("hour"))
+    return hours.agg(*hourly_sums()).orderBy("hour")
 
 
 def hourly_series(spark: SparkSession, by_hour: DataFrame) -> DataFrame:

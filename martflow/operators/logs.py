@@ -34,11 +34,15 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """Parse each raw line once: (seq, line, is_object, e) with ``e`` the typed event.
 
     A line with text after its object, a second object or single quotes is no JSON object.
+    Spark's JSON functions stop reading at the end of the first value, so the line must also
+    fill its place both in an array and in an object with one more field.
     """
+    in_array = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), "line", F.lit(',"b":1}')))) == 2
     return raw.select(
         "seq",
         "line",
-        (F.json_object_keys("line").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1)).alias("is_object"),
+        (F.json_object_keys("line").isNotNull() & in_array & in_object).alias("is_object"),
         F.from_json("line", LINE_SCHEMA, {"allowSingleQuotes": "false"}).alias("e"),
     )
 

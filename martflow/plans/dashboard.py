@@ -1,34 +1,56 @@
-"""Dashboard jobs: the daily answers the reporting screens show."""
+"""Dashboard jobs: the daily answers the reporting screens show.
+
+The four summaries behind them are built once for the present content of the input tables and
+stored by day. Every answer then reads the days that it needs of the summary that it needs.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.values import as_long
 from martflow.operators import dashboard as db
-from martflow.functions.time import TEN_SECONDS
 from martflow.operators import orders as od
-from martflow.operators import stats as st
+from martflow.operators.panels import daily_panels
 from martflow.plans import summaries as sm
 from martflow.plans import trade as trade_jobs
-from martflow.sources.stage import stage
+from martflow.session import shared_dir, use_utc
+from martflow.sources import tables
+from martflow.sources.summary_tables import SummaryTables, version_of
 
 DAY = "2026-03-09"
 
 
-def _products_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    """The stored product summary of one day."""
-    return stage(sm.product_summary(spark, data_dir, TEN_SECONDS, day), "product-summary")
+SUMMARIES = {
+    "visitor_stats": sm.visitor_stats,
+    "product_stats": sm.product_stats,
+    "province_stats": sm.province_stats,
+    "keyword_stats": sm.keyword_stats,
+}
+INPUTS = (tables.LOG_LINES, tables.DB_CHANGES, tables.CATALOG_CHANGES, tables.RULE_CHANGES)
+
+
+def stored(spark: SparkSession, data_dir: str, name: str, day: str | None = None) -> DataFrame:
+    """A stored summary, or one day of it; it is built if the input tables are new or have changed."""
+    use_utc(spark)
+    version = version_of(spark, [tables.table_path(data_dir, t) for t in INPUTS])
+    store = SummaryTables(spark, os.path.join(shared_dir(spark), f"summaries-{version}"))
+    if not store.has(name):
+        store.replace_days(name, SUMMARIES[name](spark, data_dir))
+    return store.read(name, day)
 
 
-def _keywords_on(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    return st.keyword_stats(sm.search_words(spark, data_dir, day=day))
+def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels of the dashboard for every day, from the stored summaries."""
+    return daily_panels(*[stored(spark, data_dir, name) for name in SUMMARIES])
 
 
 def gmv(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Total sales of one day from the product summary."""
-    return db.gmv(_products_on(spark, data_dir, day), day)
+    return db.gmv(stored(spark, data_dir, "product_stats", day), day)
 
 
 def gmv_line_amount(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
@@ -38,57 +60,57 @@ def gmv_line_amount(spark: SparkSession, data_dir: str, day: str = DAY) -> DataF
 
 def province_sales(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Sales per province for one day."""
-    return db.province_sales(sm.province_summary(spark, data_dir, day=day), day)
+    return db.province_sales(stored(spark, data_dir, "province_stats", day), day)
 
 
 def visitors_by_new_flag(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """One day's visitor measures split by the new-device flag."""
-    return db.visitors_by_new_flag(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
+    return db.visitors_by_new_flag(stored(spark, data_dir, "visitor_stats", day), day)
 
 
 def visitor_comparison(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """New versus returning visitors for one day."""
-    return db.visitor_comparison(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
+    return db.visitor_comparison(stored(spark, data_dir, "visitor_stats", day), day)
 
 
 def visitors_by_hour(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """One day's visitors, page views, bounces and new visitors per hour."""
-    return db.visitors_by_hour(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day)
+    return db.visitors_by_hour(stored(spark, data_dir, "visitor_stats", day), day)
 
 
 def hourly_visitor_series(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """A full 24-hour series of one day's visitors, page views and new visitors."""
-    return db.hourly_series(spark, db.visitors_by_hour(sm.visitor_summary(spark, data_dir, TEN_SECONDS, day), day))
+    return db.hourly_series(spark, db.visitors_by_hour(stored(spark, data_dir, "visitor_stats", day), day))
 
 
 def top_brands(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The trademarks with the highest sales on one day."""
-    return db.top_sales(_products_on(spark, data_dir, day), day, "tm_id", "tm_name", limit)
+    return db.top_sales(stored(spark, data_dir, "product_stats", day), day, "tm_id", "tm_name", limit)
 
 
 def top_categories(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The third-level categories with the highest sales on one day."""
-    return db.top_sales(_products_on(spark, data_dir, day), day, "category3_id", "category3_name", limit)
+    return db.top_sales(stored(spark, data_dir, "product_stats", day), day, "category3_id", "category3_name", limit)
 
 
 def top_spus(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 10) -> DataFrame:
     """The product families with the highest sales on one day, with their order counts."""
-    return db.top_sales(_products_on(spark, data_dir, day), day, "spu_id", "spu_name", limit, with_orders=True)
+    return db.top_sales(stored(spark, data_dir, "product_stats", day), day, "spu_id", "spu_name", limit, with_orders=True)
 
 
 def top_keywords(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 20) -> DataFrame:
     """The most searched words of one day, ranked by count, reported with the weighted score."""
-    return db.top_keywords(_keywords_on(spark, data_dir, day), day, limit)
+    return db.top_keywords(stored(spark, data_dir, "keyword_stats", day), day, limit)
 
 
 def top_keywords_weighted(spark: SparkSession, data_dir: str, day: str = DAY, limit: int = 20) -> DataFrame:
     """The most searched words of one day, ranked by the weighted score."""
-    return db.top_keywords(_keywords_on(spark, data_dir, day), day, limit, rank_by="weighted")
+    return db.top_keywords(stored(spark, data_dir, "keyword_stats", day), day, limit, rank_by="weighted")
 
 
 def traffic_by_channel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic per channel with bounce rate."""
-    return db.traffic_by_channel(sm.visitor_stats(spark, data_dir))
+    return db.traffic_by_channel(stored(spark, data_dir, "visitor_stats"))
 
 
 def traffic_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +121,7 @@ def traffic_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("data").getItem("name").alias("province_name"),
         F.col("data").getItem("area_code").alias("area_code"),
     )
-    return db.traffic_by_area(sm.visitor_stats(spark, data_dir), provinces)
+    return db.traffic_by_area(stored(spark, data_dir, "visitor_stats"), provinces)
 
 
 # ---------------------------------------------------------------------------

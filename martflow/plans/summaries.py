@@ -267,8 +267,8 @@ PROVINCE_STATS_SQL = _province_sql(TEN_SECONDS_MS)
 PROVINCE_STATS_LINE_AMOUNT_SQL = _province_sql(TEN_SECONDS_MS, line_amounts=True)
 PROVINCE_STATS_DAILY_SQL = _province_sql(DAY_MS)
 
-# Non-Han letters or decimal digits in runs, or one Han character.
-WORD_RE2 = r"(?:[^\P{L}\p{Han}]|\p{Nd})+|\p{Han}"
+# Non-Han letters or decimal digits in runs, with the marks that follow them, or one Han character.
+WORD_RE2 = r"(?:[^\P{L}\p{Han}]|\p{Nd})(?:[^\P{L}\p{Han}]|\p{Nd}|\p{M})*|\p{Han}"
 
 
 def _dictionary_re2(words) -> str:

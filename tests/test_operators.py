@@ -288,6 +288,8 @@ def test_words_are_letter_digit_runs_and_han_characters(spark):
     assert words(spark, None) == []
     assert words(spark, "手机壳 red") == ["手", "机", "壳", "red"]
     assert words(spark, "ＡＢＣ Écharpe x2") == ["ａｂｃ", "écharpe", "x2"]
+    assert words(spark, "E\u0301charpe \u0301a 手\u0301b") == ["e\u0301charpe", "a", "手", "b"]
+    assert words(spark, "a" * 50_000 + "\u0301" * 50_000) == ["a" * 50_000 + "\u0301" * 50_000]
 
 
 def test_dictionary_segmentation_takes_the_longest_match(spark):
@@ -308,6 +310,7 @@ def test_capture_can_skip_the_snapshot_and_keep_listed_tables(spark):
 def test_only_one_plain_json_object_is_a_good_line(spark):
     good = '{"common": {"mid": "d"}, "ts": 5}'
     # Made-up bad lines: text after the object, two objects, single quotes.
-    rows = list(enumerate([good, good + " x", good + good, good.replace('"', "'"), f" {good} "]))
+    bad = [good + " x", good + good, good.replace('"', "'"), good + "]", good + "] junk", good + "],[1", good + ',"b":1}', good + "}", f"[{good}]", good[:-1]]
+    rows = list(enumerate([good, f" {good} ", *bad]))
     parsed = lg.parse_lines(spark.createDataFrame(rows, "seq long, line string"))
-    assert sorted(r["seq"] for r in lg.good_lines(parsed).collect()) == [0, 4]
+    assert sorted(r["seq"] for r in lg.good_lines(parsed).collect()) == [0, 1]
