@@ -41,9 +41,9 @@ def capture_changes(raw: DataFrame, database: str = "shop", tables: tuple[str, .
     return out.filter(F.col("table").isin(*tables)) if tables else out
 
 
-def normalize_changes(records: DataFrame, database: str = "shop") -> DataFrame:
+def normalize_changes(records: DataFrame, database: str = "shop", keep: tuple[str, ...] = ()) -> DataFrame:
     """:func:`capture_changes` for records already free of copies (for example a stream
-    de-duplicated within its watermark)."""
+    de-duplicated within its watermark). The columns ``keep`` stay as they are."""
     parts = F.split(F.col("topic"), r"\.")
     typed = records.select(
         "seq",
@@ -53,6 +53,7 @@ def normalize_changes(records: DataFrame, database: str = "shop") -> DataFrame:
         "after",
         "before",
         "ts_ms",
+        *keep,
     ).filter(F.col("database") == database)
     return typed.filter((F.col("type") == DELETE) | F.col("after").isNotNull()).select(
         "seq",
@@ -62,6 +63,7 @@ def normalize_changes(records: DataFrame, database: str = "shop") -> DataFrame:
         F.when(F.col("type") == DELETE, empty_map()).otherwise(without_nulls(F.col("after"))).alias("data"),
         without_nulls(F.col("before")).alias("before"),
         "ts_ms",
+        *keep,
     )
 
 

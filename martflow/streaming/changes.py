@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import changes as ch
+from martflow.operators.orders import untyped_trade_facts
+from martflow.sources.sinks import create_dimension_tables
 from martflow.streaming.topics import completed_batches, write_batch
 
 CHANGE_SCHEMA = (
@@ -36,6 +38,8 @@ class ChangeTopics:
         self.dimension_cells = f"{root}/dimension_cells"
         self.routed = f"{root}/route_database_changes"
         self.unrouted = f"{root}/unrouted_changes"
+        self.quarantine = f"{root}/dirty_change_records"
+        self.dimension_tables = f"{root}/dimension_tables"
 
     def fact_topic(self, sink_table: str) -> str:
         return os.path.join(self.facts, sink_table)
@@ -75,26 +79,37 @@ def route_writer(spark: SparkSession, topics: ChangeTopics, rules_path: str):
     """A micro-batch writer that routes one batch of changes and refreshes the dimensions.
 
     The rule feed is read afresh for every batch, so rule changes take effect as they
-    arrive; each change uses the rule in force at its own commit time. Facts go to one
-    topic per sink table; dimension records are upserted into a new snapshot that never
-    overwrites the one being read; changes without a rule go to their own output.
+    arrive; each change uses the rule in force at its own commit time. Dimension records are
+    upserted into a new snapshot that never overwrites the one being read, and a dimension
+    table is created when a rule first names it. Facts follow, one topic per sink table, so
+    whoever reads them finds their dimensions. Changes without a rule go to their own output.
+    Records without data and trade facts that can't be typed go to the quarantine, whole,
+    instead of the fact topics.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rules = spark.read.parquet(rules_path)
+        batch = batch.persist()
         changes = ch.capture_changes(batch).persist()
         write_batch(changes, topics.captured, batch_id)
         routed = ch.route_changes(changes, rules).persist()
         write_batch(routed, topics.routed, batch_id)
-        facts = routed.filter(F.col("sink_type") == ch.FACT_SINK)
-        for (sink_table,) in facts.select("sink_table").distinct().collect():
-            write_batch(facts.filter(F.col("sink_table") == sink_table), topics.fact_topic(sink_table), batch_id)
-        write_batch(ch.unrouted_changes(changes, rules), topics.unrouted, batch_id)
-        records = ch.dimension_records(routed, ch.dimension_definitions(rules), rules)
+        definitions = ch.dimension_definitions(rules)
+        create_dimension_tables(spark, definitions, topics.dimension_tables)
+        records = ch.dimension_records(routed, definitions, rules)
         previous = _latest_snapshot(spark, topics.dimension_cells, batch_id)
         write_batch(upsert_cells(previous, records), topics.dimension_cells, batch_id)
-        routed.unpersist()
-        changes.unpersist()
+
+        untyped = untyped_trade_facts(routed)
+        record = F.to_json(F.struct("topic", "op", "before", "after", "ts_ms")).alias("record")
+        dirty = ch.changes_without_data(batch).unionByName(untyped)
+        write_batch(dirty.join(batch.select("seq", record), "seq"), topics.quarantine, batch_id)
+        facts = routed.filter(F.col("sink_type") == ch.FACT_SINK).join(untyped.select("seq"), "seq", "left_anti")
+        for (sink_table,) in facts.select("sink_table").distinct().collect():
+            write_batch(facts.filter(F.col("sink_table") == sink_table).select(*routed.columns), topics.fact_topic(sink_table), batch_id)
+        write_batch(ch.unrouted_changes(changes, rules), topics.unrouted, batch_id)
+        for stored in (routed, changes, batch):
+            stored.unpersist()
 
     return write
 

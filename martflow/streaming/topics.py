@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ def _folder(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, found = _folder(spark, path)
+    return files.exists(found)
+
+
 def read_topic(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder topic as a streaming DataFrame, optionally limited to a few files per batch.
 
@@ -78,6 +84,14 @@ def write_batch(df: DataFrame, topic: str, batch_id: int, partition_by: tuple[st
         raise OSError(f"could not move the finished batch to {target}")
 
 
+def drive(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Hand each micro-batch to ``write``; a drained run returns when its input has ended."""
+    query = trigger.apply(df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)).start()
+    if trigger.available_now:
+        query.awaitTermination()
+    return query
+
+
 def completed_batches(spark: SparkSession, topic: str) -> list[int]:
     """Ids of the batches fully written to a topic, ascending (any Hadoop file system)."""
     files, path = _folder(spark, topic)
