@@ -35,9 +35,10 @@ WORDS = 5
 SIMILAR = 0.8
 #: Texts of similarity 0.8 share no band with a probability of 0.0002.
 BANDS, ROWS = 28, 6
-#: Counters for shingle frequencies. Shingles that share one count as equally rare, which
-#: only adds candidates, and hardly to large groups: their shingles stand out.
-COUNTERS = 1 << 20
+#: Counters for shingle frequencies, and how many may stand out: those with more than one in
+#: FREQUENT of all shingles. The others count as equally rare, which only adds candidates, and
+#: hardly to large groups: their shingles stand out.
+COUNTERS, FREQUENT = 1 << 20, 20_000
 #: Characters that are hashed together, to bound a task's memory.
 CHUNK = 2_000_000
 
@@ -173,16 +174,20 @@ def rarest(sets: DataFrame) -> DataFrame:
 
     With all sets in one order, rare shingles first, similar sets share one of their prefixes.
     """
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toPandas()  # at most COUNTERS rows
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["counter"].to_numpy(np.int64)] = counted["count"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count()
+    often = counted.filter(F.col("count") * FREQUENT > total).orderBy("counter").collect()  # fewer than FREQUENT rows
+    counters, counts = np.array([*map(tuple, often), (COUNTERS, 0)], np.int64).T
+
+    def rarity(shingles: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(counters, shingles % COUNTERS)
+        return np.where(counters[at] == shingles % COUNTERS, counts[at], 0)
 
     def task(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             found = [np.array(s, np.int64) for s in batch["shingles"]]
-            ranked = [s[np.lexsort((s, shared.value[s % COUNTERS]))] for s in found]
+            ranked = [s[np.lexsort((s, rarity(s)))] for s in found]
             heads = [s[: len(s) - math.ceil(len(s) * SIMILAR - 1e-9) + 1] for s in ranked]
             yield {"text_id": batch["text_id"], "size": list(map(len, found)), "heads": heads}
 
