@@ -23,37 +23,43 @@ from martflow.sources.stage import stage
 WORDS = 5
 SIMILAR = 0.8
 #: Counters for token frequencies, a power of two; tokens that share one count as equally rare.
-COUNTERS = 4096
+COUNTERS = 1 << 16
+#: Sets of fewer tokens are similar to equal sets only.
+ALIKE = 4
 #: A character of a word; white space between words is ASCII.
 WORD = r"[^ \t\x0B\f\r]"
 BLANKS = r"[ \t\x0B\f\r]+"
 
 
-def token_sets(texts: DataFrame) -> DataFrame:
-    """``tokens`` of each distinct line, as 64-bit hashes, and the line's first place.
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``lines`` with their different ``tokens``, as 64-bit hashes, in place of ``said``.
 
-    A line of fewer than five words is one token; lines without words have no set.
+    A line of fewer than five words is one token. Each step is a projection of its own, so
+    that Spark cuts a line into words once and not again for each of its tokens.
     """
-    line = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    keys = [c for c in lines.columns if c != "said"]
     words = F.array_remove(F.split("said", BLANKS), "")
-    line = line.filter(F.col("said").rlike(WORD)).select("doc_id", "line", words.alias("words"))
-    line = line.select("doc_id", "line", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    hashed = lines.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
     runs = F.greatest(F.size("words") - WORDS + 1, F.lit(1))
     side_by_side = F.arrays_zip(*[F.slice("words", at, runs).alias(f"word{at}") for at in range(1, WORDS + 1)])
-    tokens = F.array_distinct(F.transform(side_by_side, lambda run: F.xxhash64(run)))
-    each = line.select("doc_id", "line", tokens.alias("tokens"))
-    each = each.select(F.xxhash64("tokens").alias("set_id"), F.struct("doc_id", "line", "tokens").alias("first"))
-    return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
+    return hashed.select(*keys, F.array_distinct(F.transform(side_by_side, lambda run: F.xxhash64(run))).alias("tokens"))
+
+
+def token_lines(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``tokens`` of every line with words."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    return with_tokens(lines.filter(F.col("said").rlike(WORD)))
 
 
-def rare_first(sets: DataFrame) -> Column:
-    """The tokens of a set in the order of their frequency over all sets, ties by hash.
+def rare_first(lines: DataFrame) -> Column:
+    """The tokens of a line in the order of their frequency over all lines, ties by hash.
 
     A token's lowest bits name its counter. The counter's rank takes their place, in front
     of all others, so that different tokens stay different and sort as plain numbers.
     """
     counter = F.pmod("token", F.lit(COUNTERS)).alias("counter")
-    counted = sets.select(F.explode("tokens").alias("token")).groupBy(counter).count()
+    # Plain explode would add a filter on the tokens, which Spark answers by making them twice.
+    counted = lines.select(F.explode_outer("tokens").alias("token")).groupBy(counter).count()
     counts = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows
     ranks = {c: rank for rank, c in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0)))}
     listed = F.split(F.lit(",".join(str(ranks[c] - COUNTERS // 2) for c in range(COUNTERS))), ",").cast("array<long>")
@@ -63,6 +69,30 @@ def rare_first(sets: DataFrame) -> Column:
     return F.sort_array(F.transform("tokens", key))
 
 
+def token_sets(lines: DataFrame) -> DataFrame:
+    """``set_id``, first place, ``size`` and ``prefix`` of each different line.
+
+    The prefix has the rarest tokens, one of which similar lines must share, as 32-bit hashes:
+    tokens that share one only add pairs, and pairs are compared by whole tokens.
+    """
+    size = F.size("tokens")
+    places = F.when(size < ALIKE, 0).otherwise(size - F.ceil(size * SIMILAR).cast("int") + 1)
+    rarest = F.slice(rare_first(lines), F.lit(1), places)
+    prefix = F.transform(rarest, lambda token: F.hash(token))
+    place = F.struct("doc_id", "line", size.alias("size"), prefix.alias("prefix"))
+    each = lines.select(F.xxhash64("tokens").alias("set_id"), place.alias("first"))
+    return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
+
+
+def tokens_again(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set_id``, place and ``tokens`` of the lines named in ``sets``, from their texts."""
+    wanted = sets.groupBy("doc_id").agg(F.collect_list(F.struct("line", "set_id")).alias("wanted"))  # a text's own lines
+    lines = texts.join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
+    lines = lines.select("doc_id", "lines", F.inline("wanted")).select("set_id", "doc_id", "line", F.get("lines", F.col("line")).alias("said"))
+    found = stage(with_tokens(lines.filter("said is not null")), "tokens")
+    return found.filter(F.xxhash64("tokens") == F.col("set_id"))  # rows may share a key
+
+
 def repeats(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``set_id`` of the later set of every pair (a, b) whose token sets are similar."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.struct("doc_id", "line").alias(f"at_{name}"), F.col("tokens").alias(f"of_{name}"))
@@ -72,31 +102,32 @@ def repeats(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(shared >= SIMILAR * (sizes - shared)).select(later.alias("set_id")).distinct()
 
 
+def may_match(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a prefix token and have enough tokens after it."""
+    enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    shares = (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id")) & (left >= enough)
+    met = x.alias("x").join(y.alias("y"), shares)
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def first_lines(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of the lines with words that match no earlier line.
 
-    Earlier lines are those of a smaller ``doc_id`` or further up in the same document.
+    Earlier lines are those of a smaller ``doc_id`` or further up in the same document. Only the
+    rarest tokens of a line are shuffled; lines that may match are cut into tokens again.
     """
-    sets = stage(token_sets(texts), "token-sets")
-    size = F.size("tokens")
-    prefix = F.slice(rare_first(sets), F.lit(1), size - F.ceil(size * SIMILAR).cast("int") + 1)
-    heads = sets.select("set_id", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
-    # Half the size; tokens that share a short hash only add pairs, and pairs are compared by whole tokens.
-    heads = heads.withColumn("token", F.hash("token")).repartition("token")
+    sets = stage(token_sets(token_lines(texts)), "token-sets")
+    heads = sets.select("set_id", "size", F.posexplode("prefix").alias("at", "token")).repartition("token")
     drawn = F.min(F.xxhash64("set_id", "token")).alias("least")  # another set for every token
     shared = heads.groupBy("token").agg(drawn, F.count("*").alias("sets")).filter("sets > 1")
     heads = stage(heads.join(shared.select("token", "least"), "token"), "prefixes")
+    met = sets.join(heads.select("set_id").distinct(), "set_id", "left_semi")
+    tokens = tokens_again(met, texts)
 
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    one = heads.filter(F.xxhash64("set_id", "token") == F.col("least")).select("token", F.col("set_id").alias("one"))
-    tried = heads.join(one, "token").filter("set_id <> one").select(*pair("set_id", "one")).distinct()
-    found = stage(repeats(tried, sets), "repeats")
-
-    open_ = heads.join(found, "set_id", "left_anti").alias("x")
-    enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
-    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    met = open_.join(heads.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id")) & (left >= enough))
-    more = repeats(met.select(*pair("x.set_id", "y.set_id")).distinct(), sets)
+    one = heads.filter(F.xxhash64("set_id", "token") == F.col("least"))
+    found = stage(repeats(may_match(heads, one), tokens), "repeats")
+    more = repeats(may_match(heads.join(found, "set_id", "left_anti"), heads), tokens)
     return sets.join(found.union(more), "set_id", "left_anti").select("doc_id", "line")
 
 

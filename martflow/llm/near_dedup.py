@@ -174,9 +174,9 @@ def rarest(sets: DataFrame) -> DataFrame:
     With all sets in one order, rare shingles first, similar sets share one of their prefixes.
     """
     counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toPandas()  # at most COUNTERS rows
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toArrow()  # at most COUNTERS rows
     counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["counter"].to_numpy(np.int64)] = counted["count"]
+    counts[counted["counter"].to_numpy()] = counted["count"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def task(batches: Iterator[dict]) -> Iterator[dict]:
