@@ -40,9 +40,9 @@ def with_tokens(lines: DataFrame) -> DataFrame:
     keys = [c for c in lines.columns if c != "said"]
     words = F.array_remove(F.split("said", BLANKS), "")
     hashed = lines.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    runs = F.greatest(F.size("words") - WORDS + 1, F.lit(1))
-    side_by_side = F.arrays_zip(*[F.slice("words", at, runs).alias(f"word{at}") for at in range(1, WORDS + 1)])
-    return hashed.select(*keys, F.array_distinct(F.transform(side_by_side, lambda run: F.xxhash64(run))).alias("tokens"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0)))
+    run = lambda at: F.xxhash64(*[F.get("words", at + more) for more in range(WORDS)])
+    return hashed.select(*keys, F.array_distinct(F.transform(starts, run)).alias("tokens"))
 
 
 def token_lines(texts: DataFrame) -> DataFrame:
@@ -119,13 +119,14 @@ def first_lines(texts: DataFrame) -> DataFrame:
     """
     sets = stage(token_sets(token_lines(texts)), "token-sets")
     heads = sets.select("set_id", "size", F.posexplode("prefix").alias("at", "token")).repartition("token")
-    drawn = F.min(F.xxhash64("set_id", "token")).alias("least")  # another set for every token
-    shared = heads.groupBy("token").agg(drawn, F.count("*").alias("sets")).filter("sets > 1")
+    # Draws another set for every token. It reads all columns, so that Spark shuffles the heads once for both uses.
+    draw = F.xxhash64("set_id", "size", "at", "token")
+    shared = heads.groupBy("token").agg(F.min(draw).alias("least"), F.count("*").alias("sets")).filter("sets > 1")
     heads = stage(heads.join(shared.select("token", "least"), "token"), "prefixes")
     met = sets.join(heads.select("set_id").distinct(), "set_id", "left_semi")
     tokens = tokens_again(met, texts)
 
-    one = heads.filter(F.xxhash64("set_id", "token") == F.col("least"))
+    one = heads.filter(draw == F.col("least"))
     found = stage(repeats(may_match(heads, one), tokens), "repeats")
     more = repeats(may_match(heads.join(found, "set_id", "left_anti"), heads), tokens)
     return sets.join(found.union(more), "set_id", "left_anti").select("doc_id", "line")
