@@ -34,14 +34,15 @@ def heavy_keys(rows: DataFrame, key: str, weight: Column | None = None) -> list:
     return [r[key] for r in found.select(key).collect()]  # fewer than HEAVY
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread: Column, how: str = "left") -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread: Column, how: str = "left", heavy: list | None = None) -> DataFrame:
     """``rows`` joined to the row of ``table`` with the same ``on``, whatever the skew of ``on``.
 
     The rows of heavy keys are split into SALTS parts by ``spread``, a value that differs
     among the rows of one key, and the few rows of ``table`` with such a key are copied to
-    every part. ``rows`` is read twice, so it should be a stored table.
+    every part. Unless ``heavy`` names these keys, ``rows`` is read once more to find them,
+    so it should be a stored table.
     """
-    heavy = heavy_keys(rows, on)
+    heavy = heavy_keys(rows, on) if heavy is None else heavy
     if not heavy:
         return rows.join(table, on, how)
     is_heavy = F.coalesce(F.col(on).isin(heavy), F.lit(False))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.time import age_in_years
 from martflow.functions.values import as_long, as_money, as_time
+from martflow.operators.joins import SMALL_TABLE_ROWS, heavy_keys, lookup_join
+from martflow.sources.stage import stage
 
 ORDER_TOPIC = "dwd_order_info"
 LINE_TOPIC = "dwd_order_detail"
@@ -208,22 +210,29 @@ def products(state: DataFrame, how: str = "inner") -> DataFrame:
     return out.drop("s_id", "t_id", "c_id")
 
 
-def enrich_orders(rows: DataFrame, state: DataFrame, how: str = "inner", as_of: str = AGE_AS_OF) -> DataFrame:
+def enrich_orders(rows: DataFrame, state: DataFrame, how: str = "inner", as_of: str = AGE_AS_OF,
+                  broadcast_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """User, province and product lookups for wide order rows.
 
     ``how='inner'`` drops a row on any miss; ``how='left'`` keeps it with nulls, keeps the
     line's own sku name when the sku row is missing, and exposes ``*_found`` flags.
-    Lookups are set-based joins; Spark broadcasts a dimension only when its measured
-    size allows and shuffles otherwise.
+
+    Dimensions are broadcast if all of them together have at most ``broadcast_rows`` rows.
+    Beyond that the rows are shuffled, and those of a user or sku with very many orders are
+    split over several tasks.
     """
-    u, p, k = user_dimension(state, as_of), province_dimension(state), products(state, how)
-    out = (
-        rows.join(u, F.col("user_id") == F.col("u_id"), how)
-        .join(p, F.col("province_id") == F.col("p_id"), how)
-        .join(k, F.col("sku_id") == F.col("k_id"), how)
-    )
+    u = user_dimension(state, as_of).withColumnRenamed("u_id", "user_id")
+    k = products(state, how).withColumnRenamed("k_id", "sku_id")
+    p = province_dimension(state).withColumnRenamed("p_id", "province_id")
+    if state.count() <= broadcast_rows:
+        out = rows.join(F.broadcast(u), "user_id", how).join(F.broadcast(k), "sku_id", how)
+    else:
+        rows = stage(rows, "order-lines")
+        out = lookup_join(rows, u, "user_id", F.col("detail_id"), how, heavy_keys(rows, "user_id"))
+        out = lookup_join(out, k, "sku_id", F.col("detail_id"), how, heavy_keys(rows, "sku_id"))
+    out = out.join(p, "province_id", how)
     sku_name = F.when(F.col("k_found"), F.col("dim_sku_name")).otherwise(F.col("sku_name"))
-    return out.withColumn("sku_name", sku_name).drop("u_id", "p_id", "k_id", "dim_sku_name")
+    return out.withColumn("sku_name", sku_name).drop("dim_sku_name")
 
 
 WIDE_COLUMNS = (

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from martflow.operators import joins, orders
 from martflow.plans import trade as jobs
 from tests.conftest import assert_same, duck
 
@@ -38,3 +40,30 @@ def test_outer_join_keeps_every_order_and_line(spark, sf_dir):
     n_lines = t.lines.count()
     assert joined.filter("order_time IS NOT NULL").select("order_id").distinct().count() == n_orders
     assert joined.filter("detail_id IS NOT NULL").select("detail_id").count() >= n_lines
+
+
+def test_large_dimensions_give_the_same_wide_rows(spark, sf_dir):
+    t = jobs.trade(spark, sf_dir)
+    rows = orders.order_line_rows(orders.join_lines_to_orders(t.orders, t.lines))
+    one_user = rows.agg(F.min("user_id")).first()[0]
+    rows = rows.withColumn("user_id", F.when(F.col("detail_id") % 3 == 0, one_user).otherwise(F.col("user_id")))
+    small = orders.enrich_orders(rows, t.state, "left")
+    large = orders.enrich_orders(rows, t.state, "left", broadcast_rows=0).select(small.columns)
+    key = F.xxhash64(*small.columns).cast("decimal(38,0)")
+    assert small.agg(F.count("*"), F.sum(key)).first() == large.agg(F.count("*"), F.sum(key)).first()
+
+
+def test_no_partition_holds_all_rows_of_a_heavy_key(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("user_id"))
+    users = spark.range(30_000).select(F.col("id").alias("user_id"), F.lit(True).alias("found"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.lookup_join(rows, users, "user_id", F.col("id"), "inner")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 10_000
