@@ -227,15 +227,17 @@ def dimension_definitions(rule_feed: DataFrame) -> DataFrame:
     )
 
 
-def dimension_records(routed: DataFrame, definitions: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def dimension_records(routed: DataFrame, definitions: DataFrame, bound: DataFrame | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Routed dimension records with their key ``data[pk]`` and the table's column list.
 
     ``bound`` is the rule feed the definitions come from; its size bounds theirs.
+    ``keep`` names further columns to carry.
     """
     defs = broadcast_if_small(definitions, bound=bound)
     dims = routed.filter(F.col("sink_type") == DIMENSION_SINK)
     keyed = dims.join(defs, "sink_table").select(
-        "sink_table", "seq", "data", "columns", F.expr("data[pk]").alias("id")
+        "sink_table", "seq", "data", "columns", F.expr("data[pk]").alias("id"), *keep
     )
     return keyed.filter(F.col("id").isNotNull())
 
@@ -268,6 +270,37 @@ def upsert_dimensions(records: DataFrame) -> DataFrame:
     return state.join(touched, ["sink_table", "id"]).select("sink_table", "id", "data", "last_seq")
 
 
+def dimension_versions(records: DataFrame) -> DataFrame:
+    """Every content of each dimension row: (sink_table, id, valid_from, valid_to, data).
+
+    ``records`` are keyed dimension records with their ``ts_ms``. At any time a column has
+    the value of the highest seq so far, so a record that comes late but has a lower seq
+    only fills columns that nothing newer has set. Only times at which some value differs
+    start a version; the last one has no end. Histories are walked column by column, so no
+    task holds more than one column's changes of one row.
+    """
+    key = ("sink_table", "id")
+    cells = records.select(*key, "ts_ms", "seq", "columns", F.explode("data").alias("column", "value"))
+    cells = cells.filter(F.array_contains("columns", F.col("column")))
+    cells = cells.groupBy(*key, "column", "ts_ms").agg(F.max(F.struct("seq", "value")).alias("cell"))
+    so_far = Window.partitionBy(*key, "column").orderBy("ts_ms")
+    valued = cells.select(*key, "column", "ts_ms", F.max("cell").over(so_far)["value"].alias("value"))
+    valued = valued.withColumn("before", F.lag("value").over(so_far))
+    changed = valued.filter(~F.col("before").eqNullSafe(F.col("value"))).drop("before")
+
+    starts = records.groupBy(*key).agg(F.min("ts_ms").alias("ts_ms"))
+    times = changed.select(*key, "ts_ms").union(starts).distinct()
+    every = times.join(changed.select(*key, "column").distinct(), [*key], "left")  # as many rows as the result has values
+    filled = every.join(changed, [*key, "column", "ts_ms"], "left")
+    filled = filled.withColumn("value", F.last("value", ignorenulls=True).over(so_far))
+    entry = F.when(F.col("value").isNotNull(), F.struct("column", "value"))
+    versions = filled.groupBy(*key, "ts_ms").agg(F.map_from_entries(F.collect_list(entry)).alias("data"))
+    until = F.lead("ts_ms").over(Window.partitionBy(*key).orderBy("ts_ms"))
+    return versions.select(
+        *key, F.timestamp_millis("ts_ms").alias("valid_from"), F.timestamp_millis(until).alias("valid_to"), "data"
+    )
+
+
 def dimension_state(changes: DataFrame, rule_feed: DataFrame) -> DataFrame:
     """Current content of every dimension table; deletes never remove a row."""
     routed = route_changes(changes, rule_feed)

@@ -259,3 +259,20 @@ def keyword_stats(words: DataFrame, size: str = TEN_SECONDS, source: str = SEARC
     return counted.select(
         "keyword", "ct", F.lit(source).alias("source"), *_window_bounds(), (ts if ts is not None else emission_millis()).alias("ts")
     )
+
+
+#: Where a product's words count, and the measure of the product summary that counts them.
+PRODUCT_SOURCES = {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}
+
+
+def product_keywords(products: DataFrame, ts: Column | None = None) -> DataFrame:
+    """Words of the product names in a product summary, counted per window and source.
+
+    Each occurrence of a word in ``spu_name`` adds the row's clicks, carts and orders, so
+    an order of two products that share a word counts twice. Sums of 0 give no row.
+    """
+    counts = F.array(*[F.struct(F.lit(source).alias("source"), F.col(measure).alias("n")) for source, measure in PRODUCT_SOURCES.items()])
+    words = products.select("stt", "edt", F.explode(split_words(F.col("spu_name"))).alias("keyword"), counts.alias("counts"))
+    each = words.select("stt", "edt", "keyword", F.inline("counts")).filter("n > 0")
+    summed = each.groupBy("stt", "edt", "keyword", "source").agg(F.sum("n").alias("ct"))
+    return summed.select("keyword", "ct", "source", "stt", "edt", (ts if ts is not None else emission_millis()).alias("ts"))

@@ -129,6 +129,11 @@ def keyword_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.keyword_stats(search_words(spark, data_dir), size=ONE_DAY).drop("ts")
 
 
+def product_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second counts of the words in the names of clicked, carted and ordered products."""
+    return st.product_keywords(product_stats(spark, data_dir))
+
+
 def search_words_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search phrases split into words, Chinese segmented by longest dictionary match."""
     return search_words(spark, data_dir, SEARCH_DICTIONARY).select("seq", "pos", "word")
@@ -290,6 +295,19 @@ FROM words GROUP BY ALL"""
 KEYWORD_STATS_SQL = _keyword_sql(TEN_SECONDS_MS)
 KEYWORD_STATS_DAILY_SQL = _keyword_sql(DAY_MS)
 
+PRODUCT_KEYWORD_STATS_SQL = f"""WITH products AS ({PRODUCT_STATS_SQL}),
+words AS (
+    SELECT stt, edt, click_ct, cart_ct, order_ct,
+           unnest(list_transform(regexp_extract_all(spu_name, '{WORD_RE2}'), lambda w: lower(w))) AS keyword
+    FROM products
+),
+counted AS (
+    SELECT stt, edt, keyword, 'CLICK' AS source, click_ct AS n FROM words
+    UNION ALL SELECT stt, edt, keyword, 'CART', cart_ct FROM words
+    UNION ALL SELECT stt, edt, keyword, 'ORDER', order_ct FROM words
+)
+SELECT keyword, CAST(sum(n) AS BIGINT) AS ct, source, stt, edt FROM counted GROUP BY ALL HAVING sum(n) > 0"""
+
 SEARCH_WORDS_DICTIONARY_SQL = f"""WITH {log_jobs.PARSED_CTE},
 found AS (
     SELECT seq, list_transform(regexp_extract_all(item, '{_dictionary_re2(SEARCH_DICTIONARY)}'), lambda w: lower(w)) AS ws
