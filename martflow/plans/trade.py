@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import changes as ch
 from martflow.operators import orders as od
+from martflow.operators import reconcile as rc
 from martflow.plans import changes as ch_sql
 from martflow.session import use_utc
 from martflow.sources import tables
@@ -104,12 +105,21 @@ def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dirty_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records set aside: no data at capture, or trade facts that do not type."""
-    use_utc(spark)
-    t = trade(spark, data_dir)
+    return set_aside(spark, data_dir, trade(spark, data_dir))
+
+
+def set_aside(spark: SparkSession, data_dir: str, t: Trade) -> DataFrame:
     no_data = ch.changes_without_data(tables.change_feeds(spark, data_dir))
     return no_data.unionByName(od.untyped_trade_facts(t.routed))
 
 
+def trade_reconciliation_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily account of what became of each order line and payment, so that lost sales show up."""
+    t = trade(spark, data_dir)
+    reached = rc.steps_reached(t.orders, t.lines, t.payments, t.state)
+    return rc.account_by_day(rc.new_records(tables.change_feeds(spark, data_dir)), reached, set_aside(spark, data_dir, t))
+
+
 def fill_missing_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide rows rebuilt from two partial rows per line: the line side and the order side.
 
@@ -299,3 +309,35 @@ WHERE sink_table IN ('dwd_order_info', 'dwd_order_detail', 'dwd_payment_info')
   AND (TRY_CAST(data['id'] AS BIGINT) IS NULL
        OR (sink_table <> 'dwd_order_info' AND TRY_CAST(data['order_id'] AS BIGINT) IS NULL)
        OR try_strptime(data['create_time'], {_TIME}) IS NULL)"""
+
+TRADE_RECONCILIATION_DAY_SQL = f"""WITH {TRADE_CTES},
+dirty AS ({DIRTY_CHANGE_RECORDS_SQL}),
+records AS (
+    SELECT seq, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS dt,
+           CASE split_part(topic, '.', 3) WHEN 'order_detail' THEN 'line' ELSE 'payment' END AS kind,
+           TRY_CAST(CASE split_part(topic, '.', 3) WHEN 'order_detail' THEN after['split_total_amount']
+                                                   ELSE after['total_amount'] END AS DECIMAL(16,2)) AS amount
+    FROM (SELECT * FROM db_changes UNION ALL SELECT * FROM catalog_changes)
+    WHERE split_part(topic, '.', 2) = 'shop' AND split_part(topic, '.', 3) IN ('order_detail', 'payment_info') AND op IN ('c', 'r')
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY ts_ms) = 1
+),
+line_steps AS (
+    SELECT l.seq, max(CASE WHEN o.id IS NULL THEN 1
+                           WHEN l.create_time NOT BETWEEN o.create_time - INTERVAL 5 SECOND AND o.create_time + INTERVAL 5 SECOND THEN 2
+                           WHEN u_id IS NULL OR p_id IS NULL OR s_id IS NULL OR t_id IS NULL OR c_id IS NULL THEN 3 ELSE 4 END) AS step
+    FROM lines l LEFT JOIN orders o ON l.order_id = o.id AND o.create_time IS NOT NULL
+    LEFT JOIN users u ON o.user_id = u_id LEFT JOIN provinces p ON o.province_id = p_id LEFT JOIN skus k ON l.sku_id = k_id
+    LEFT JOIN spus s ON k.spu_id = s_id LEFT JOIN tms t ON k.tm_id = t_id LEFT JOIN c3s c ON k.category3_id = c_id
+    GROUP BY l.seq
+),
+payment_steps AS (
+    SELECT p.seq, max(CASE WHEN w.order_id IS NULL THEN 1
+                           WHEN w.create_time NOT BETWEEN p.create_time - INTERVAL 15 MINUTE AND p.create_time THEN 2 ELSE 4 END) AS step
+    FROM payments p LEFT JOIN wide w ON p.order_id = w.order_id GROUP BY p.seq
+),
+steps AS (SELECT * FROM line_steps UNION ALL SELECT * FROM payment_steps)
+SELECT dt, kind,
+       CASE WHEN r.seq IN (SELECT seq FROM dirty) THEN 'quarantined'
+            ELSE ['unrouted', 'no_order', 'out_of_time', 'no_dimension', 'wide'][coalesce(step, 0) + 1] END AS outcome,
+       count(*) AS n, CAST(sum(coalesce(amount, 0)) AS DECIMAL(26,2)) AS amount
+FROM records r LEFT JOIN steps USING (seq) GROUP BY ALL"""

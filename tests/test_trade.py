@@ -16,6 +16,7 @@ CASES = [
     (jobs.lookup_misses, jobs.LOOKUP_MISSES_SQL, ()),
     (jobs.payment_wide, jobs.PAYMENT_WIDE_SQL, ()),
     (jobs.dirty_change_records, jobs.DIRTY_CHANGE_RECORDS_SQL, ("reason",)),
+    (jobs.trade_reconciliation_day, jobs.TRADE_RECONCILIATION_DAY_SQL, ()),
 ]
 
 
@@ -26,6 +27,16 @@ def test_job_matches_sql(spark, request, which, job, sql, ignore):
     assert_same(job(spark, data_dir), duck(data_dir), sql, ignore=ignore)
 
 
+def test_every_line_and_payment_has_one_outcome(spark, sf_dir):
+    account = jobs.trade_reconciliation_day(spark, sf_dir)
+    numbers = {r["kind"]: r["n"] for r in account.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
+    raw = duck(sf_dir).sql("""SELECT CASE split_part(topic, '.', 3) WHEN 'order_detail' THEN 'line' ELSE 'payment' END, count(DISTINCT seq)
+        FROM db_changes WHERE topic IN ('binlog.shop.order_detail', 'binlog.shop.payment_info') AND op IN ('c', 'r') GROUP BY 1""")
+    assert numbers == dict(raw.fetchall())
+    outcomes = {r["outcome"] for r in account.select("outcome").distinct().collect()}
+    assert {"out_of_time", "no_dimension", "wide"} <= outcomes
+
+
 def test_filled_rows_equal_the_whole_rows(spark, sf_dir):
     filled = jobs.fill_missing_order_wide(spark, sf_dir)
     whole = jobs.order_wide(spark, sf_dir)
