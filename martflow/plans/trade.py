@@ -139,10 +139,11 @@ def fill_missing_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_join_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and order lines as two keyed streams, fully outer-joined within ten seconds.
+    """Orders and order lines, fully outer-joined within ten seconds of their creation times.
 
-    Orders whose lines arrive more than ten seconds away, and lines without such an
-    order, come out once with the other side null.
+    For stored facts; ``streaming.pipeline.run_orders_and_lines`` does it continuously, by
+    commit time. Orders whose lines are more than ten seconds away, and lines without such
+    an order, come out once with the other side null.
     """
     t = trade(spark, data_dir)
     orders = t.orders.select(F.col("id").alias("order_id"), "total_amount", F.col("create_time").alias("t"))

@@ -52,6 +52,7 @@ class Deployment:
         self.keyword_stats = f"{self.root}/keyword_stats"
         self.order_wide = f"{self.root}/order_wide"
         self.payment_wide = f"{self.root}/payment_wide"
+        self.orders_and_lines = f"{self.root}/orders_and_lines"
         self.province_stats = f"{self.root}/province_stats"
         self.product_stats = f"{self.root}/product_stats"
         self.running_counts = f"{self.root}/changes_per_table_running"
@@ -233,6 +234,16 @@ def run_order_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN,
     return q
 
 
+def run_orders_and_lines(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Orders beside their lines, and those of either kind that found no partner in ten seconds.
+
+    Each batch takes all files that have arrived: a part of them could move the watermark past the rest.
+    """
+    topics = [read_topic(spark, d.changes.fact_topic(t), stt.FACT_TOPIC_SCHEMA) for t in ("dwd_order_info", "dwd_order_detail")]
+    out = stt.orders_with_or_without_lines(*topics)
+    return _finish(_start(out, _batches_to(d.orders_and_lines), d.checkpoint("orders_and_lines"), trigger, "orders_and_lines"), trigger)
+
+
 def run_payment_wide(spark: SparkSession, d: Deployment, trigger: Trigger = DRAIN, final: bool = False) -> StreamingQuery:
     wide = read_topic(spark, d.order_wide, WIDE_SCHEMA, d.files_per_batch)
     out = stt.payment_wide_stream(facts(spark, d, "dwd_payment_info"), wide)

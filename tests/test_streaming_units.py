@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martflow.session import new_work_dir
 from martflow.streaming import logs as sl
 from martflow.streaming import pipeline as pl
+from martflow.streaming import trade as stt
 from martflow.streaming.topics import read_batches, read_topic, rows_dropped_by_watermark, write_batch, write_topic
 
 PAGE_SCHEMA = "seq bigint, mid string, last_page_id string, page_id string, is_new string, ar string, ch string, vc string, ts bigint"
@@ -84,3 +85,34 @@ def test_a_batch_written_again_reaches_readers_once(spark):
         write_batch(spark.range(3).selectExpr(f"id + {10 * batch_id} AS seq"), topic, batch_id)
         write_topic(rows, seen, f"{work}/checkpoint").awaitTermination()
     assert sorted(r["seq"] for r in spark.read.parquet(seen).collect()) == [0, 1, 2, 10, 11, 12]
+
+
+def fact(seq, ts_ms, **data):
+    return (seq, "t", "insert", "kafka", "t", {k: str(v) for k, v in data.items()}, ts_ms)
+
+
+def fact_topic(spark, batches):
+    schema = stt.FACT_TOPIC_SCHEMA.removesuffix(", batch bigint")
+    where = tempfile.mkdtemp(prefix="topic-")
+    for i, rows in enumerate(batches):
+        write_batch(spark.createDataFrame(rows, schema).coalesce(1), where, i)
+    return read_topic(spark, where, stt.FACT_TOPIC_SCHEMA, files_per_batch=1)
+
+
+def test_orders_and_lines_without_partner_come_out_once_after_ten_seconds(spark):
+    s = 1000
+    orders = fact_topic(spark, [
+        [fact(1, 100 * s, id=1, total_amount=5), fact(2, 100 * s, id=2)],
+        [fact(3, 200 * s, id=3)],
+        [fact(9, 300 * s, id=9)],
+    ])
+    lines = fact_topic(spark, [
+        [fact(4, 104 * s, id=41, order_id=1), fact(5, 104 * s, id=42, order_id=1), fact(6, 104 * s, id=43, order_id=7)],
+        [fact(7, 211 * s, id=44, order_id=3)],  # eleven seconds after its order
+        [fact(8, 300 * s, id=45, order_id=8)],
+    ])
+    out = new_work_dir(spark, "orders-and-lines")
+    drain(spark, stt.orders_with_or_without_lines(orders, lines), out)
+    got = sorted(((r["order_id"], r["detail_id"], r["order_time"] is not None) for r in spark.read.parquet(out).collect()), key=str)
+    # Orders 8 and 9 are still waiting: nothing has come after them.
+    assert got == [(1, 41, True), (1, 42, True), (2, None, True), (3, 44, False), (3, None, True), (7, 43, False)]
