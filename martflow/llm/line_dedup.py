@@ -40,9 +40,13 @@ def with_tokens(lines: DataFrame) -> DataFrame:
     keys = [c for c in lines.columns if c != "said"]
     words = F.array_remove(F.split("said", BLANKS), "")
     hashed = lines.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0)))
-    run = lambda at: F.xxhash64(*[F.get("words", at + more) for more in range(WORDS)])
-    return hashed.select(*keys, F.array_distinct(F.transform(starts, run)).alias("tokens"))
+    # A run is hashed from runs of two and four; at the end of a line the missing parts are null and change nothing.
+    after = lambda runs, skip: F.slice(runs, F.lit(skip + 1), F.size("words"))
+    joined = lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b))
+    twos = hashed.select(*keys, "words", joined("words", after("words", 1)).alias("twos"))
+    fours = joined("twos", after("twos", 2))
+    whole = F.slice(joined(fours, after("words", WORDS - 1)), F.lit(1), F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
+    return twos.select(*keys, F.array_distinct(whole).alias("tokens"))
 
 
 def token_lines(texts: DataFrame) -> DataFrame:
