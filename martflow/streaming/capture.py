@@ -59,7 +59,7 @@ def wanted_changes(spark: SparkSession, topics: list[str], position: dict, table
 
 
 def run_capture(spark: SparkSession, topics: list[str], into: str, checkpoint: str, tables: tuple[str, ...] | None = None,
-                start: str = INITIAL, trigger: Trigger = DRAIN, files_per_batch: int | None = 1) -> StreamingQuery:
+                start: str = INITIAL, trigger: Trigger = DRAIN, files_per_batch: int | None = None) -> StreamingQuery:
     """Normalised changes of the chosen tables to the topic ``into``."""
     position = start_position(spark, checkpoint + "-start", topics, start)
     changes = ch.normalize_changes(wanted_changes(spark, topics, position, tables, files_per_batch))
@@ -67,7 +67,7 @@ def run_capture(spark: SparkSession, topics: list[str], into: str, checkpoint: s
 
 
 def run_daily_counts(spark: SparkSession, topics: list[str], into: str, checkpoint: str, trigger: Trigger = DRAIN,
-                     files_per_batch: int | None = 1) -> StreamingQuery:
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """The running number of changes per table after each day on which the table changed.
 
     A day is given out once no feed can bring a change of it any more. ``into`` gets ``dt``,
@@ -90,7 +90,7 @@ def run_daily_counts(spark: SparkSession, topics: list[str], into: str, checkpoi
 
 
 def run_forward(spark: SparkSession, source: str, into: str, checkpoint: str, trigger: Trigger = DRAIN,
-                files_per_batch: int | None = 1) -> StreamingQuery:
+                files_per_batch: int | None = None) -> StreamingQuery:
     """Every received line, unchanged, to the raw log topic ``into``.
 
     The archive reads that topic, so both hold each line once wherever a run is cut off.

@@ -10,7 +10,7 @@ from martflow.session import new_work_dir
 from martflow.streaming import logs as sl
 from martflow.streaming import pipeline as pl
 from martflow.streaming import trade as stt
-from martflow.streaming.topics import read_batches, read_topic, rows_dropped_by_watermark, write_batch, write_topic
+from martflow.streaming.topics import drive, read_batches, read_topic, rows_dropped_by_watermark, write_batch, write_topic, write_topics
 
 PAGE_SCHEMA = "seq bigint, mid string, last_page_id string, page_id string, is_new string, ar string, ch string, vc string, ts bigint"
 END = 4_102_444_800_000
@@ -87,6 +87,30 @@ def test_a_batch_written_again_reaches_readers_once(spark):
     assert sorted(r["seq"] for r in spark.read.parquet(seen).collect()) == [0, 1, 2, 10, 11, 12]
 
 
+def test_a_stream_has_no_more_state_partitions_than_cores(spark):
+    work, before = new_work_dir(spark, "partitions"), spark.conf.get("spark.sql.shuffle.partitions")
+    for i in range(3):
+        write_batch(spark.range(i, i + 2).selectExpr("id AS seq").repartition(2), f"{work}/topic", i)
+    seen = []
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        rows = read_topic(spark, f"{work}/topic", "seq long, batch bigint").dropDuplicates(["seq"])
+        drive(rows, lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions())), f"{work}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [(4, spark.sparkContext.defaultParallelism)]
+
+
+def test_facts_of_a_batch_reach_each_topic_once(spark):
+    work = new_work_dir(spark, "facts")
+    rows = spark.createDataFrame([(1, "a"), (2, "b c"), (3, "a")], "seq long, sink string")
+    for batch_id in (0, 0, 1):
+        write_topics(rows, "sink", work, batch_id)
+    assert sorted(r["seq"] for r in read_batches(spark, f"{work}/a").collect()) == [1, 1, 3, 3]
+    assert [r["sink"] for r in read_batches(spark, f"{work}/b c").collect()] == ["b c", "b c"]
+
+
 def fact(seq, ts_ms, **data):
     return (seq, "t", "insert", "kafka", "t", {k: str(v) for k, v in data.items()}, ts_ms)
 
