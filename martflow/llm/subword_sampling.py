@@ -10,7 +10,7 @@ hold the next sample. Training on several cuts of a text makes a model robust to
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import sentencepiece
@@ -24,10 +24,12 @@ VOCABULARY = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Takes the place of a text's own BLANK in a lattice. No piece has it, nor any valid text.
 OWN_BLANK = "\ud800"
-#: Lattice nodes remembered in one Python process, about 250 MB.
-REMEMBERED = 700_000
-#: Longer ends of words are not looked up again, which keeps long words cheap.
-SHARED = 40
+#: Lattice nodes remembered in one Python process, about 200 MB.
+REMEMBERED = 1_500_000
+#: Characters of text whose new words are looked up together.
+TOGETHER = 1_000_000
+#: More than any character's code.
+CHARACTERS = 1 << 21
 SCHEMA = "doc_id long, sample int, log_probability double, inclusion double, pieces array<int>"
 
 _OPEN: dict[int, Lattice] = {}
@@ -46,12 +48,40 @@ class Vocabulary:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if loaded.is_byte(i)}
         plain = [i for i in range(size) if not (loaded.is_byte(i) or loaded.is_control(i) or loaded.is_unknown(i))]
         law = sum(1 / (rank + 2) for rank in range(len(plain)))
-        self.known = {self.pieces[i]: (i, -math.log((rank + 2) * law)) for rank, i in enumerate(plain)}
-        self.longest = max(map(len, self.known))
-        for piece in list(self.known):
-            for size in range(1, len(piece)):
-                self.known.setdefault(piece[:size], ())  # begins a piece, but is none
         self.rare = -math.log((len(plain) + 2) * law)
+        known = {self.pieces[i]: (i, -math.log((rank + 2) * law)) for rank, i in enumerate(plain)}
+        # The pieces as a tree: shorter beginnings first, so that the steps to them are in order.
+        begun = sorted({piece[:size] for piece in known for size in range(1, len(piece) + 1)}, key=lambda b: (len(b), b))
+        number = {"": 0} | {beginning: i + 1 for i, beginning in enumerate(begun)}
+        self.steps = np.array([number[b[:-1]] * CHARACTERS + ord(b[-1]) for b in begun] + [2**63 - 1])
+        self.ids, self.logs = np.array([known.get(b, (-1, 0.0)) for b in begun]).T
+        self.ids = self.ids.astype("i4")
+        self.single = np.array([self.bytes.get(b, -b) for b in range(128)], "i4")
+
+    def edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces in ``chars``: where each begins, its size, log probability and id.
+
+        ``left`` says how many characters each word still has from there on. A character that is
+        no piece is spelled in bytes; if it has several, its negative code stands for the id.
+        """
+        at, node, alone, found = np.arange(len(chars)), 0, np.ones(len(chars), bool), []
+        size = 0
+        while len(at):
+            step = node * CHARACTERS + chars[at + size]
+            to = np.searchsorted(self.steps, step)
+            known = np.flatnonzero(self.steps[to] == step)
+            at, to, size = at[known], to[known], size + 1
+            whole = np.flatnonzero(self.ids[to] >= 0)
+            found.append((at[whole], np.full(len(whole), size), self.logs[to[whole]], self.ids[to[whole]]))
+            if size == 1:
+                alone[at[whole]] = False
+            longer = np.flatnonzero(left[at] > size)
+            at, node = at[longer], to[longer] + 1
+        at = np.flatnonzero(alone)
+        char = np.where(chars[at] == ord(OWN_BLANK), ord(BLANK), chars[at])
+        size = 1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF)
+        found.append((at, np.ones(len(at), int), self.rare * size, np.where(size == 1, self.single[np.minimum(char, 127)], -char)))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def decode(self, ids: list[int]) -> str:
         """The text whose pieces these are."""
@@ -60,6 +90,15 @@ class Vocabulary:
         return data.decode("utf-8", "replace")[1:]
 
 
+def _with(column: np.ndarray, used: int, values: np.ndarray) -> np.ndarray:
+    """``column`` with ``values`` after its first ``used`` entries, twice as long if it was full."""
+    size = used + len(values)
+    if size > len(column):
+        column = np.concatenate([column[:used], np.zeros(max(size, 2 * used) - used, column.dtype)])
+    column[used:size] = values
+    return column
+
+
 class Lattice(dict):
     """Maps a word to its first node. A node is what is left of a word; node 0 is its end.
 
@@ -74,76 +113,64 @@ class Lattice(dict):
 
     def reset(self) -> None:
         self.clear()
-        self.nodes: dict[str, int] = {"": 0}
-        self.total, self.used = [0.0], 0
-        self.columns = [np.zeros(1 << 16, kind) for kind in ("f4", "f4", "i4", "i4")]
-        self.starts, self.first = np.zeros(1 << 16, np.int64), [0, 1]
-        self.added: list[tuple] = [(1.0, 0.0, 0, 0)]
-        self.settle()
-
-    def settle(self) -> None:
-        """Move the edges found since the last time into the arrays."""
-        size = self.used + len(self.added)
-        while size > len(self.columns[0]):
-            self.columns = [np.concatenate([c, c]) for c in self.columns]
-        for column, values in zip(self.columns, zip(*self.added, strict=True), strict=False):
-            column[self.used : size] = values
-        self.used, self.added = size, []
-        nodes = len(self.total) + 1
-        while nodes > len(self.starts):
-            self.starts = np.concatenate([self.starts, self.starts])
-        self.starts[nodes - len(self.first) : nodes] = self.first
-        self.first = self.first[-1:]
-        self.ends, self.log, self.next, self.piece = self.columns
-
-    def __missing__(self, word: str) -> int:
-        left = BLANK + word.replace(BLANK, OWN_BLANK)
-        ahead: list[int] = [0]  # nodes of what follows each position, nearest first
-        for at in range(len(left) - 1, -1, -1):
-            rest = left[at:] if len(left) - at <= SHARED else None
-            node = self.nodes.get(rest) if rest else None
-            if node is None:
-                node = self._add(left[at : at + self.vocabulary.longest], ahead)
-                if rest:
-                    self.nodes[rest] = node
-            ahead.insert(0, node)
-            del ahead[self.vocabulary.longest :]
-        self[word] = ahead[0]
-        return ahead[0]
-
-    def _add(self, chars: str, ahead: list[int]) -> int:
-        edges = []
-        for size in range(1, len(chars) + 1):
-            found = self.vocabulary.known.get(chars[:size])
-            if found:
-                edges.append((found[0], found[1], ahead[size - 1]))
-            elif found is None:
-                break
-        if not self.vocabulary.known.get(chars[0]):
-            char = BLANK if chars[0] == OWN_BLANK else chars[0]
-            data = char.encode("utf-8", "replace")
-            single = self.vocabulary.bytes[data[0]] if len(data) == 1 else -ord(char)
-            edges.append((single, self.vocabulary.rare * len(data), ahead[0]))
-        total = self.total
-        ways = sorted([(log + total[node], node, piece) for piece, log, node in edges], reverse=True)
-        most = ways[0][0]
-        whole = most + (math.log(sum([math.exp(way[0] - most) for way in ways])) if len(ways) > 1 else 0.0)
-        number, so_far = len(total), 0.0
-        for weight, node, piece in ways:
-            so_far += math.exp(weight - whole)
-            self.added.append((so_far, weight - whole, node, piece))
-        self.added[-1] = (1.0, *self.added[-1][1:])
-        total.append(whole)
-        self.first.append(self.first[-1] + len(ways))
-        return number
+        self.size, self.used = 1, 1
+        self.ends, self.log = np.ones(1 << 16, "f4"), np.zeros(1 << 16, "f4")
+        self.next, self.piece = np.zeros(1 << 16, "i4"), np.zeros(1 << 16, "i4")
+        self.starts = np.zeros(1 << 16, np.int64)
+        self.starts[1] = 1
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find the nodes and edges of all words that are new, side by side."""
+        new = [word for word in dict.fromkeys(words) if word not in self]
+        if not new:
+            return
+        text = "".join([BLANK + word.replace(BLANK, OWN_BLANK) for word in new])
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "u4").astype(np.int64)
+        sizes = np.fromiter(map(len, new), np.int64, len(new)) + 1
+        stops, count = sizes.cumsum(), len(chars)
+        left = np.repeat(stops, sizes) - np.arange(count)
+        at, size, log, piece = self.vocabulary.edges(chars, left)
+
+        # Sum up the paths from each node to its word's end, nodes near the end first.
+        order = np.argsort(left[at] * count + at)
+        at, size, log, piece = at[order], size[order], log[order], piece[order]
+        to = np.where(left[at] == size, count, at + size)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        ways = np.diff(first, append=len(at))
+        total = np.zeros(count + 1)
+        near = np.searchsorted(left[at[first]], np.arange(1, sizes.max() + 2)).tolist()
+        for a, b in zip(near, near[1:], strict=False):
+            begin, end = first[a], first[b] if b < len(first) else len(at)
+            weight, of = log[begin:end] + total[to[begin:end]], first[a:b] - begin
+            most = np.maximum.reduceat(weight, of)
+            total[at[first[a:b]]] = most + np.log(np.add.reduceat(np.exp(weight - np.repeat(most, ways[a:b])), of))
+
+        log = log + total[to] - total[at]
+        share = np.exp(log)
+        order = np.argsort(at + (1 - share) / 2 + size * 2.0**-30)  # by node, likely edges first, then short ones
+        at, share = at[order], share[order]
+        last = np.flatnonzero(np.diff(at, append=count))
+        ends = share.cumsum()
+        ends -= np.repeat(np.concatenate([[0.0], ends[last[:-1]]]), np.diff(last, prepend=-1))
+        ends[last] = 1.0
+        following = np.where(to == count, 0, to + self.size)[order]
+        self._append(last + 1, ends, log[order], following, piece[order])
+        self.update(zip(new, (stops - sizes + self.size - count).tolist(), strict=True))
+
+    def _append(self, stops: np.ndarray, *columns: np.ndarray) -> None:
+        """Add nodes whose edges end at ``stops`` in ``columns``."""
+        for name, values in zip(("ends", "log", "next", "piece"), columns, strict=True):
+            setattr(self, name, _with(getattr(self, name), self.used, values))
+        self.starts = _with(self.starts, self.size + 1, stops + self.used)
+        self.size, self.used = self.size + len(stops), self.used + len(columns[0])
 
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to its word's end: the edges in order, and whose they are."""
-        words, taken, whose = np.flatnonzero(nodes), [], []
+        words, taken, whose = nodes.nonzero()[0], [], []
         nodes = nodes[words]
         while len(nodes):
             edge, draw = self.starts[nodes], random.random(len(nodes))
-            above = np.flatnonzero(draw >= self.ends[edge])
+            above = (draw >= self.ends[edge]).nonzero()[0]
             while len(above):
                 edge[above] += 1
                 above = above[draw[above] >= self.ends[edge[above]]]
@@ -165,9 +192,11 @@ class Lattice(dict):
         the path's noisy value to exceed the highest value left out.
         """
         words = text.split(" ")
-        nodes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if self.added:
-            self.settle()
+        found = list(map(self.get, words))
+        if None in found:
+            self.learn(words)
+            found = list(map(self.get, words))
+        nodes = np.array(found, np.int64)
         found, bundles = [], []
         value, start, edges, word = -math.log(random.standard_exponential()), 0, *self.walk(nodes, random)
         while True:
@@ -187,9 +216,9 @@ class Lattice(dict):
             noisy, start, edges, word, before, tried = bundles[best]
             at = int(noisy.argmax())
             step, value = start + at, float(noisy[at])
-            node = int(np.searchsorted(self.starts[: len(self.total)], edges[step], "right")) - 1
+            node = int(np.searchsorted(self.starts[: self.size], edges[step], "right")) - 1
             closed = tried.setdefault(step, [int(edges[step])])
-            open_ = np.setdiff1d(np.arange(self.starts[node], self.starts[node + 1]), closed)
+            open_ = np.array([e for e in range(self.starts[node], self.starts[node + 1]) if e not in closed])
             shares = np.exp(self.log[open_] - self.log[open_].max())
             edge = int(open_[np.searchsorted(shares.cumsum(), random.random() * shares.sum(), "right").clip(max=len(open_) - 1)])
             closed.append(edge)
@@ -207,6 +236,19 @@ class Lattice(dict):
         return [i for part in spelled for i in part]
 
 
+def _parts(rows: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """``rows`` in parts whose texts have about TOGETHER characters."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[1])
+        if size > TOGETHER:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def sample_pieces(docs: DataFrame, model_path: str, count: int = 2, seed: int = 0) -> DataFrame:
     """``count`` different segmentations of each text, numbered from 1 in the order drawn.
 
@@ -225,17 +267,14 @@ def sample_pieces(docs: DataFrame, model_path: str, count: int = 2, seed: int =
         lattice = _OPEN[key]
         names = ("doc_id", "sample", "log_probability", "inclusion", "pieces")
         for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                if len(lattice.total) > REMEMBERED:
+            for part in _parts(zip(batch["doc_id"], batch["text"], strict=True)):
+                if lattice.size > REMEMBERED:
                     lattice.reset()
-                random = np.random.Generator(np.random.SFC64([seed, (doc_id or 0) % 2**64]))
-                rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample(text, count, random))]
-                size += len(text)
-                if size > 1_000_000:
-                    yield dict(zip(names, zip(*rows, strict=True), strict=True))
-                    rows, size = [], 0
-            if rows:
+                lattice.learn(" ".join([text for _, text in part]).split(" "))
+                rows = []
+                for doc_id, text in part:
+                    random = np.random.Generator(np.random.SFC64([seed, (doc_id or 0) % 2**64]))
+                    rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample(text, count, random))]
                 yield dict(zip(names, zip(*rows, strict=True), strict=True))
 
     return map_columns(text_of(docs, F.col("doc_id").cast("long").alias("doc_id")), SCHEMA, task)

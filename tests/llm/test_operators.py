@@ -249,3 +249,17 @@ def test_segmentations_are_drawn_by_their_probability():
     for log, _, pieces in lattice.sample("the cat", 4, np.random.default_rng(0)):
         assert abs(first[tuple(pieces)] - np.exp(log)) < 0.03
     assert abs(sum(estimate.values()) - 1) < 0.05
+
+
+def test_segmentations_do_not_depend_on_which_words_are_new_together():
+    with open(tokenizer_file(subword_sampling.VOCABULARY), "rb") as f:
+        vocabulary = subword_sampling.Vocabulary(f.read())
+    text = "the cats' unseenwordforms ▁ naïve 日本語\n\tend " + "long" * 50
+    together, alone = subword_sampling.Lattice(vocabulary), subword_sampling.Lattice(vocabulary)
+    together.learn(["other", "words", *text.split(" ")])
+    for word in text.split(" "):
+        alone.learn([word])
+    drawn = [lattice.sample(text, 3, np.random.default_rng(1)) for lattice in (together, alone)]
+    assert [list(pieces) for _, _, pieces in drawn[0]] == [list(pieces) for _, _, pieces in drawn[1]]
+    for log, _, pieces in drawn[0]:
+        assert vocabulary.decode(pieces) == text and log < 0
