@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -109,19 +110,20 @@ class Lattice(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.ends, self.log = np.ones(1 << 16, "f4"), np.zeros(1 << 16, "f4")
+        self.next, self.piece = np.zeros(1 << 16, "i4"), np.zeros(1 << 16, "i4")
+        self.starts = np.zeros(1 << 16, np.int64)
+        self.starts[1] = 1
         self.reset()
 
     def reset(self) -> None:
+        """Forget all words. The columns keep their room for the next ones."""
         self.clear()
         self.size, self.used = 1, 1
-        self.ends, self.log = np.ones(1 << 16, "f4"), np.zeros(1 << 16, "f4")
-        self.next, self.piece = np.zeros(1 << 16, "i4"), np.zeros(1 << 16, "i4")
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.starts[1] = 1
 
     def learn(self, words: Iterable[str]) -> None:
         """Find the nodes and edges of all words that are new, side by side."""
-        new = [word for word in dict.fromkeys(words) if word not in self]
+        new = list(dict.fromkeys([word for word in words if word not in self]))
         if not new:
             return
         text = "".join([BLANK + word.replace(BLANK, OWN_BLANK) for word in new])
@@ -167,6 +169,8 @@ class Lattice(dict):
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to its word's end: the edges in order, and whose they are."""
         words, taken, whose = nodes.nonzero()[0], [], []
+        if len(nodes) <= 1 << 16:
+            words = words.astype(np.uint16)  # short numbers are sorted in linear time
         nodes = nodes[words]
         while len(nodes):
             edge, draw = self.starts[nodes], random.random(len(nodes))
@@ -183,15 +187,18 @@ class Lattice(dict):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         word = np.concatenate(whose)
         order = np.argsort(word, kind="stable")
-        return np.concatenate(taken)[order], word[order]
+        return np.concatenate(taken)[order], word[order].astype(np.int64)
 
     def sample(self, text: str, count: int, random: np.random.Generator) -> list[tuple[float, float, list[int]]]:
+        """Up to ``count`` different paths through ``text``, see ``sample_words``."""
+        return self.sample_words(text.split(" "), count, random)
+
+    def sample_words(self, words: list[str], count: int, random: np.random.Generator) -> list[tuple[float, float, list[int]]]:
         """Up to ``count`` different paths: log probability, chance of inclusion, pieces.
 
         Fewer come back if the text has fewer paths. The chance of inclusion is that of
         the path's noisy value to exceed the highest value left out.
         """
-        words = text.split(" ")
         found = list(map(self.get, words))
         if None in found:
             self.learn(words)
@@ -270,11 +277,12 @@ def sample_pieces(docs: DataFrame, model_path: str, count: int = 2, seed: int =
             for part in _parts(zip(batch["doc_id"], batch["text"], strict=True)):
                 if lattice.size > REMEMBERED:
                     lattice.reset()
-                lattice.learn(" ".join([text for _, text in part]).split(" "))
+                split = [text.split(" ") for _, text in part]
+                lattice.learn(chain.from_iterable(split))
                 rows = []
-                for doc_id, text in part:
+                for (doc_id, _), words in zip(part, split, strict=True):
                     random = np.random.Generator(np.random.SFC64([seed, (doc_id or 0) % 2**64]))
-                    rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample(text, count, random))]
+                    rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample_words(words, count, random))]
                 yield dict(zip(names, zip(*rows, strict=True), strict=True))
 
     return map_columns(text_of(docs, F.col("doc_id").cast("long").alias("doc_id")), SCHEMA, task)

@@ -263,3 +263,17 @@ def test_segmentations_do_not_depend_on_which_words_are_new_together():
     assert [list(pieces) for _, _, pieces in drawn[0]] == [list(pieces) for _, _, pieces in drawn[1]]
     for log, _, pieces in drawn[0]:
         assert vocabulary.decode(pieces) == text and log < 0
+
+
+def test_subword_lattice_keeps_its_room_when_it_forgets_words():
+    with open(tokenizer_file(subword_sampling.VOCABULARY), "rb") as f:
+        vocabulary = subword_sampling.Vocabulary(f.read())
+    lattice = subword_sampling.Lattice(vocabulary)
+    text = " ".join(f"word{i}" for i in range(8000))
+    before = lattice.sample(text, 2, np.random.default_rng(1))
+    room = len(lattice.ends)
+    lattice.reset()
+    assert not lattice
+    assert len(lattice.ends) == room > 1 << 16
+    after = lattice.sample_words(text.split(" "), 2, np.random.default_rng(1))
+    assert [(log, chance, list(pieces)) for log, chance, pieces in after] == [(log, chance, list(pieces)) for log, chance, pieces in before]
