@@ -12,8 +12,10 @@ Texts with an equal band of registers are candidates, and candidates are compare
 their exact shingle sets. A bucket of candidates isn't compared pair by pair: all its
 texts are held against one of them first. Texts of buckets that this leaves in several
 groups are then held against those with which they share one of their rarest shingles,
-as similar texts must: a large group of copies that differ too much to be linked has few
-such pairs.
+as similar texts must. A large group of copies that differ too much to be linked has many
+such pairs, so each text also carries the parity of its shingles in PARITIES classes. Every
+parity that differs is a shingle that only one of the two texts has, and pairs with too many
+of those are never made.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.components import connected_components
@@ -38,6 +41,8 @@ BANDS, ROWS = 28, 6
 #: Counters for shingle frequencies. Shingles that share one count as equally rare, which
 #: only adds candidates, and hardly to large groups: their shingles stand out.
 COUNTERS = 1 << 20
+#: Classes of shingles whose parity texts carry, a multiple of 64.
+PARITIES = 1024
 #: Characters that are hashed together, to bound a task's memory.
 CHUNK = 2_000_000
 
@@ -168,8 +173,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(shared >= SIMILAR * (sizes - shared)).select("a", "b")
 
 
+def parities(shingle: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles in each of PARITIES classes, 64 to a number."""
+    odd = np.bincount((shingle.view(np.uint64) >> np.uint64(32)).astype(np.int64) % PARITIES, minlength=PARITIES) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar() -> Column:
+    """Whether the parities of sets x and y leave them similar; never false for similar sets."""
+    differing = [F.bit_count(F.get("x.parities", F.lit(i)).bitwiseXOR(F.get("y.parities", F.lit(i)))) for i in range(PARITIES // 64)]
+    return reduce(Column.__add__, differing) <= (F.col("x.size") + F.col("y.size")) * ((1 - SIMILAR) / (1 + SIMILAR)) + 1e-6
+
+
 def rarest(sets: DataFrame) -> DataFrame:
-    """``text_id``, ``size`` of its set, and the ``shingle`` at each place ``at`` of its prefix.
+    """``text_id``, ``size`` and ``parities`` of its set, and the ``shingle`` at each place ``at`` of its prefix.
 
     With all sets in one order, rare shingles first, similar sets share one of their prefixes.
     """
@@ -184,10 +201,10 @@ def rarest(sets: DataFrame) -> DataFrame:
             found = [np.array(s, np.int64) for s in batch["shingles"]]
             ranked = [s[np.lexsort((s, shared.value[s % COUNTERS]))] for s in found]
             heads = [s[: len(s) - math.ceil(len(s) * SIMILAR - 1e-9) + 1] for s in ranked]
-            yield {"text_id": batch["text_id"], "size": list(map(len, found)), "heads": heads}
+            yield {"text_id": batch["text_id"], "size": list(map(len, found)), "parities": list(map(parities, found)), "heads": heads}
 
-    heads = map_columns(sets, "text_id long, size int, heads array<long>", task)
-    return heads.select("text_id", "size", F.posexplode("heads").alias("at", "shingle"))
+    heads = map_columns(sets, "text_id long, size int, parities array<long>, heads array<long>", task)
+    return heads.select("text_id", "size", "parities", F.posexplode("heads").alias("at", "shingle"))
 
 
 def group_texts(docs: DataFrame) -> DataFrame:
@@ -218,7 +235,7 @@ def group_texts(docs: DataFrame) -> DataFrame:
     enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & (left >= enough)
-    met = heads.filter("odd").alias("x").join(heads.alias("y"), apart)
+    met = heads.filter("odd").alias("x").join(heads.alias("y"), apart & may_be_similar())
     pairs = met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
     links = links.union(similar_pairs(pairs.join(tested, ["a", "b"], "left_anti"), sets))
 

@@ -155,6 +155,17 @@ def test_near_dedup_equals_comparing_all_pairs(spark, docs, none):
     assert near_dedup.group_texts(none).count() == 0
 
 
+def test_near_dedup_makes_few_pairs_of_texts_that_are_not_similar(spark):
+    random = np.random.default_rng(1)
+    sets = {0: random.integers(-(2**63), 2**63 - 1, 300)}
+    for i, changed in enumerate([1, 15, 30, 33, 60, 90, 150, 300], 1):  # similar up to 33 of 300
+        sets[i] = np.concatenate([sets[0][changed:], random.integers(-(2**63), 2**63 - 1, changed)])
+    rows = [(i, len(s), near_dedup.parities(s).tolist()) for i, s in sets.items()]
+    df = spark.createDataFrame(rows, "id int, size int, parities array<long>")
+    met = df.filter("id = 0").alias("x").join(df.filter("id > 0").alias("y"), near_dedup.may_be_similar())
+    assert {r[0] for r in met.select("y.id").collect()} == {1, 2, 3, 4}
+
+
 def test_near_dedup_finds_copies_that_repeat_a_passage(spark):
     rows = []
     for i in range(20):
