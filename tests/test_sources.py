@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from martflow.operators import changes as ch
 from martflow.sources import jdbc, sinks, tables
+from martflow.sources.stage import CLEANUP, stage
 from martflow.sources.text import csv_table, json_table
 
 DERBY = "jdbc:derby:memory:martflow_test;create=true"
@@ -74,3 +77,18 @@ def test_dimension_tables_are_created_once(spark, sf_dir):
 def test_csv_keeps_quotes(spark):
     row = csv_table(spark.createDataFrame([('2,"Bolt"',)], "value string"), "id int, name string").collect()[0]
     assert tuple(row) == (2, '"Bolt"')
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    root = spark.conf.get("spark.local.dir", None) or os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir()
+    files = lambda: set(glob.glob(os.path.join(root, "blockmgr-*", "*", "shuffle_*.data")))
+    before = files()
+    stored = stage(spark.range(100_000).repartition(3, "id"), "moved")
+    assert stored.count() == 100_000
+    assert spark.conf.get(CLEANUP) == "false"
+    own = lambda: {f for f in files() - before if os.path.exists(f) and os.path.getsize(f) > 5000}  # the count's own file is tiny
+    for _ in range(50):  # Spark removes them in the background
+        if not own():
+            break
+        time.sleep(0.2)
+    assert not own()
