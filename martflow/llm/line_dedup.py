@@ -31,39 +31,41 @@ WORD = r"[^ \t\x0B\f\r]"
 BLANKS = r"[ \t\x0B\f\r]+"
 
 
+def in_words(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``words`` in place of ``said``."""
+    return lines.select(*[c for c in lines.columns if c != "said"], F.array_remove(F.split("said", BLANKS), "").alias("words"))
+
+
 def with_tokens(lines: DataFrame) -> DataFrame:
     """``lines`` with their different ``tokens``, as 64-bit hashes, in place of ``said``.
 
-    A line of fewer than five words is one token. Each step is a projection of its own, so
-    that Spark cuts a line into words once and not again for each of its tokens.
+    A line of fewer than five words is one token: words that are missing change no hash. Cutting
+    a line into words is a projection of its own, so that Spark does it once and not for each token.
     """
-    keys = [c for c in lines.columns if c != "said"]
-    words = F.array_remove(F.split("said", BLANKS), "")
-    hashed = lines.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    # A run is hashed from runs of two and four; at the end of a line the missing parts are null and change nothing.
-    after = lambda runs, skip: F.slice(runs, F.lit(skip + 1), F.size("words"))
-    joined = lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b))
-    twos = hashed.select(*keys, "words", joined("words", after("words", 1)).alias("twos"))
-    fours = joined("twos", after("twos", 2))
-    whole = F.slice(joined(fours, after("words", WORDS - 1)), F.lit(1), F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
-    return twos.select(*keys, F.array_distinct(whole).alias("tokens"))
-
-
-def token_lines(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and ``tokens`` of every line with words."""
+    run = lambda word, i: F.xxhash64(word, *[F.get("words", i + k) for k in range(1, WORDS)])
+    whole = F.slice(F.transform("words", run), F.lit(1), F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
+    return in_words(lines).withColumn("tokens", F.array_distinct(whole)).drop("words")
+
+
+def spoken_lines(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and what is ``said`` in every line with words."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    return with_tokens(lines.filter(F.col("said").rlike(WORD)))
+    return lines.filter(F.col("said").rlike(WORD))
 
 
 def rare_first(lines: DataFrame) -> Column:
-    """The tokens of a line in the order of their frequency over all lines, ties by hash.
+    """The tokens of a line in the order of their frequency over all ``lines``, ties by hash.
 
     A token's lowest bits name its counter. The counter's rank takes their place, in front
     of all others, so that different tokens stay different and sort as plain numbers.
     """
     counter = F.pmod("token", F.lit(COUNTERS)).alias("counter")
-    # Plain explode would add a filter on the tokens, which Spark answers by making them twice.
-    counted = lines.select(F.explode_outer("tokens").alias("token")).groupBy(counter).count()
+    # Rows of five words are hashed faster than arrays. The last ones of a line are shorter, which only changes the order.
+    names = [f"word{k}" for k in range(WORDS)]
+    after = [F.slice("words", F.lit(k + 1), F.size("words")).alias(name) for k, name in enumerate(names)]
+    # Plain inline would add a filter on the runs, which Spark answers by making them twice.
+    runs = in_words(lines).select(F.inline_outer(F.arrays_zip(*after)).alias(*names))
+    counted = runs.select(F.xxhash64(*names).alias("token")).groupBy(counter).count()
     counts = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows
     ranks = {c: rank for rank, c in enumerate(sorted(range(COUNTERS), key=lambda c: counts.get(c, 0)))}
     listed = F.split(F.lit(",".join(str(ranks[c] - COUNTERS // 2) for c in range(COUNTERS))), ",").cast("array<long>")
@@ -74,7 +76,7 @@ def rare_first(lines: DataFrame) -> Column:
 
 
 def token_sets(lines: DataFrame) -> DataFrame:
-    """``set_id``, first place, ``size`` and ``prefix`` of each different line.
+    """``set_id``, first place, ``size`` and ``prefix`` of each different line in ``lines``.
 
     The prefix has the rarest tokens, one of which similar lines must share, as 32-bit hashes:
     tokens that share one only add pairs, and pairs are compared by whole tokens.
@@ -84,7 +86,7 @@ def token_sets(lines: DataFrame) -> DataFrame:
     rarest = F.slice(rare_first(lines), F.lit(1), places)
     prefix = F.transform(rarest, lambda token: F.hash(token))
     place = F.struct("doc_id", "line", size.alias("size"), prefix.alias("prefix"))
-    each = lines.select(F.xxhash64("tokens").alias("set_id"), place.alias("first"))
+    each = with_tokens(lines).select(F.xxhash64("tokens").alias("set_id"), place.alias("first"))
     return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
 
 
@@ -121,7 +123,7 @@ def first_lines(texts: DataFrame) -> DataFrame:
     Earlier lines are those of a smaller ``doc_id`` or further up in the same document. Only the
     rarest tokens of a line are shuffled; lines that may match are cut into tokens again.
     """
-    sets = stage(token_sets(token_lines(texts)), "token-sets")
+    sets = stage(token_sets(spoken_lines(texts)), "token-sets")
     heads = sets.select("set_id", "size", F.posexplode("prefix").alias("at", "token")).repartition("token")
     # Draws another set for every token. It reads all columns, so that Spark shuffles the heads once for both uses.
     draw = F.xxhash64("set_id", "size", "at", "token")

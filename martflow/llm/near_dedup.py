@@ -44,7 +44,7 @@ COUNTERS = 1 << 20
 #: Classes of shingles whose parity texts carry, a multiple of 64.
 PARITIES = 1024
 #: Characters that are hashed together, to bound a task's memory.
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 _STEP, _MIX, _MULTIPLIER = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
