@@ -14,6 +14,8 @@ against all others that share a token.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +92,20 @@ def token_sets(lines: DataFrame) -> DataFrame:
     return each.groupBy("set_id").agg(F.min("first").alias("first")).select("set_id", "first.*")
 
 
+def parities() -> Column:
+    """One bit for each of 256 classes of tokens, in four numbers: whether ``tokens`` has an odd number of them."""
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
+    among = lambda k: F.filter("tokens", lambda token: F.pmod(F.shiftright(token, 6), F.lit(4)) == k)
+    odd = lambda tokens: F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+    return F.array(*[odd(among(k)) for k in range(4)])
+
+
 def tokens_again(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """``set_id``, place and ``tokens`` of the lines named in ``sets``, from their texts."""
+    """``set_id``, place, ``tokens`` and their ``parities`` of the lines named in ``sets``, from their texts."""
     wanted = sets.groupBy("doc_id").agg(F.collect_list(F.struct("line", "set_id")).alias("wanted"))  # a text's own lines
     lines = texts.join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
     lines = lines.select("doc_id", "lines", F.inline("wanted")).select("set_id", "doc_id", "line", F.get("lines", F.col("line")).alias("said"))
-    found = stage(with_tokens(lines.filter("said is not null")), "tokens")
+    found = stage(with_tokens(lines.filter("said is not null")).withColumn("parities", parities()), "tokens")
     return found.filter(F.xxhash64("tokens") == F.col("set_id"))  # rows may share a key
 
 
@@ -109,10 +119,16 @@ def repeats(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def may_match(x: DataFrame, y: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a prefix token and have enough tokens after it."""
+    """Pairs (a, b) of sets that share a prefix token, have enough tokens after it, and may be similar.
+
+    Each of their parities that differs is a token that only one of the two has.
+    """
     enough = (F.col("x.size") + F.col("y.size")) * (SIMILAR / (1 + SIMILAR)) - 1e-6
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     shares = (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id")) & (left >= enough)
+    apart = (F.col("x.size") + F.col("y.size")) * ((1 - SIMILAR) / (1 + SIMILAR)) + 1e-6
+    differing = [F.bit_count(F.get("x.parities", F.lit(k)).bitwiseXOR(F.get("y.parities", F.lit(k)))) for k in range(4)]
+    shares &= reduce(Column.__add__, differing) <= apart
     met = x.alias("x").join(y.alias("y"), shares)
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
@@ -131,6 +147,7 @@ def first_lines(texts: DataFrame) -> DataFrame:
     heads = stage(heads.join(shared.select("token", "least"), "token"), "prefixes")
     met = sets.join(heads.select("set_id").distinct(), "set_id", "left_semi")
     tokens = tokens_again(met, texts)
+    heads = heads.join(tokens.select("set_id", "parities").distinct(), "set_id")
 
     one = heads.filter(draw == F.col("least"))
     found = stage(repeats(may_match(heads, one), tokens), "repeats")
@@ -146,6 +163,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = text_of(docs, F.col("doc_id").cast("long").alias("doc_id")).filter("doc_id is not null")
     kept = first_lines(texts).groupBy(F.col("doc_id").alias("_kept_id")).agg(F.sort_array(F.collect_list("line")).alias("_kept"))
+    kept = stage(kept, "kept-lines")  # so that what led to it is off the disks before whole texts are shuffled
     blank = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: ~F.get("_lines", i).rlike(WORD))
     order = F.array_sort(F.array_union(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     text = F.array_join(F.transform(order, lambda i: F.get("_lines", i)), "\n")

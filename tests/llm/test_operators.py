@@ -155,6 +155,14 @@ def test_near_dedup_equals_comparing_all_pairs(spark, docs, none):
     assert near_dedup.group_texts(none).count() == 0
 
 
+def test_line_dedup_makes_no_pairs_of_lines_that_share_too_little(spark):
+    base = list(range(1000, 1100))
+    rows = [(i, 100, 0, 7, base[changed:] + [10_007 * (i + 1) + 101 * k for k in range(changed)]) for i, changed in enumerate([0, 1, 10, 50, 100])]
+    sets = spark.createDataFrame(rows, "set_id long, size int, at int, token int, tokens array<long>").withColumn("parities", line_dedup.parities())
+    met = line_dedup.may_match(sets.filter("set_id = 0"), sets)
+    assert {(r["a"], r["b"]) for r in met.collect()} == {(0, 1), (0, 2)}
+
+
 def test_near_dedup_makes_few_pairs_of_texts_that_are_not_similar(spark):
     random = np.random.default_rng(1)
     sets = {0: random.integers(-(2**63), 2**63 - 1, 300)}
