@@ -225,7 +225,8 @@ def group_texts(docs: DataFrame) -> DataFrame:
     sets = sets_of(compared, texts, docs)
     links = stage(similar_pairs(tested, sets), "similar")
 
-    joined = members.join(connected_components(links), F.col("text_id") == F.col("node"), "left")
+    linked = connected_components(links)
+    joined = members.join(linked, F.col("text_id") == F.col("node"), "left")
     placed = stage(joined.select("bucket", "text_id", F.coalesce("component", "text_id").alias("part")), "parts")
     parts = placed.groupBy("bucket", "part").count().groupBy("bucket")
     split = parts.agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
@@ -237,7 +238,8 @@ def group_texts(docs: DataFrame) -> DataFrame:
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & (left >= enough)
     met = heads.filter("odd").alias("x").join(heads.alias("y"), apart & may_be_similar())
     pairs = met.select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
-    links = links.union(similar_pairs(pairs.join(tested, ["a", "b"], "left_anti"), sets))
+    more = similar_pairs(pairs.join(tested, ["a", "b"], "left_anti"), sets)
+    links = linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
 
     groups = connected_components(links).withColumnRenamed("node", "text_id")
     of_text = texts.join(groups, "text_id", "left").select("text_id", "doc_id", F.coalesce("component", "text_id").alias("part"))
