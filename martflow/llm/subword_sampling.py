@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import sentencepiece
@@ -31,6 +31,8 @@ REMEMBERED = 1_500_000
 TOGETHER = 1_000_000
 #: More than any character's code.
 CHARACTERS = 1 << 21
+#: Bits of a place in the table of steps, which stays nearly empty for the usual vocabularies.
+PLACE = 19
 SCHEMA = "doc_id long, sample int, log_probability double, inclusion double, pieces array<int>"
 
 _OPEN: dict[int, Lattice] = {}
@@ -58,6 +60,29 @@ class Vocabulary:
         self.ids, self.logs = np.array([known.get(b, (-1, 0.0)) for b in begun]).T
         self.ids = self.ids.astype("i4")
         self.single = np.array([self.bytes.get(b, -b) for b in range(128)], "i4")
+        # A table by hash: a step is at its place, or at the next one that was free.
+        bits = max(PLACE, len(begun).bit_length() + 1)
+        self.shift, self.places = np.uint64(64 - bits), np.full((1 << bits) + len(begun) + 1, len(begun), "i4")
+        taken = set()
+        for i, place in enumerate(self._places(self.steps[:-1]).tolist()):
+            while place in taken:
+                place += 1
+            taken.add(place)
+            self.places[place] = i
+
+    def _places(self, steps: np.ndarray) -> np.ndarray:
+        return ((steps.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def find(self, steps: np.ndarray) -> np.ndarray:
+        """The index of each of ``steps`` in the sorted steps, or that of the last one if it isn't there."""
+        place, none = self._places(steps), len(self.steps) - 1
+        found = self.places[place]
+        other = np.flatnonzero((self.steps[found] != steps) & (found != none))
+        while len(other):
+            place[other] += 1
+            found[other] = self.places[place[other]]
+            other = other[(self.steps[found[other]] != steps[other]) & (found[other] != none)]
+        return found
 
     def edges(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """All pieces in ``chars``: where each begins, its size, log probability and id.
@@ -69,9 +94,9 @@ class Vocabulary:
         size = 0
         while len(at):
             step = node * CHARACTERS + chars[at + size]
-            to = np.searchsorted(self.steps, step)
-            known = np.flatnonzero(self.steps[to] == step)
-            at, to, size = at[known], to[known], size + 1
+            to = self.find(step)
+            known = np.flatnonzero(to < len(self.steps) - 1)
+            at, to, size = at[known], to[known].astype(np.int64), size + 1
             whole = np.flatnonzero(self.ids[to] >= 0)
             found.append((at[whole], np.full(len(whole), size), self.logs[to[whole]], self.ids[to[whole]]))
             if size == 1:
@@ -123,9 +148,10 @@ class Lattice(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Find the nodes and edges of all words that are new, side by side."""
-        new = list(dict.fromkeys([word for word in words if word not in self]))
-        if not new:
-            return
+        if new := list(dict.fromkeys([word for word in words if word not in self])):
+            self._add_words(new)
+
+    def _add_words(self, new: list[str]) -> None:
         text = "".join([BLANK + word.replace(BLANK, OWN_BLANK) for word in new])
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "u4").astype(np.int64)
         sizes = np.fromiter(map(len, new), np.int64, len(new)) + 1
@@ -166,6 +192,16 @@ class Lattice(dict):
         self.starts = _with(self.starts, self.size + 1, stops + self.used)
         self.size, self.used = self.size + len(stops), self.used + len(columns[0])
 
+    def nodes(self, words: list[str]) -> np.ndarray:
+        """The first node of each word. New words are learnt together; each known one is looked up once."""
+        found = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            unknown = [words[i] for i in new.tolist()]
+            self._add_words(list(dict.fromkeys(unknown)))
+            found[new] = np.fromiter(map(self.__getitem__, unknown), np.int64, len(new))
+        return found
+
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to its word's end: the edges in order, and whose they are."""
         words, taken, whose = nodes.nonzero()[0], [], []
@@ -190,20 +226,19 @@ class Lattice(dict):
         return np.concatenate(taken)[order], word[order].astype(np.int64)
 
     def sample(self, text: str, count: int, random: np.random.Generator) -> list[tuple[float, float, list[int]]]:
-        """Up to ``count`` different paths through ``text``, see ``sample_words``."""
+        """Up to ``count`` different paths through ``text``, see ``sample_nodes``."""
         return self.sample_words(text.split(" "), count, random)
 
     def sample_words(self, words: list[str], count: int, random: np.random.Generator) -> list[tuple[float, float, list[int]]]:
-        """Up to ``count`` different paths: log probability, chance of inclusion, pieces.
+        """Up to ``count`` different paths through ``words``, see ``sample_nodes``."""
+        return self.sample_nodes(self.nodes(words), count, random)
+
+    def sample_nodes(self, nodes: np.ndarray, count: int, random: np.random.Generator) -> list[tuple[float, float, list[int]]]:
+        """Up to ``count`` different paths through the words at ``nodes``: log probability, chance of inclusion, pieces.
 
         Fewer come back if the text has fewer paths. The chance of inclusion is that of
         the path's noisy value to exceed the highest value left out.
         """
-        found = list(map(self.get, words))
-        if None in found:
-            self.learn(words)
-            found = list(map(self.get, words))
-        nodes = np.array(found, np.int64)
         found, bundles = [], []
         value, start, edges, word = -math.log(random.standard_exponential()), 0, *self.walk(nodes, random)
         while True:
@@ -278,11 +313,11 @@ def sample_pieces(docs: DataFrame, model_path: str, count: int = 2, seed: int =
                 if lattice.size > REMEMBERED:
                     lattice.reset()
                 split = [text.split(" ") for _, text in part]
-                lattice.learn(chain.from_iterable(split))
+                nodes = np.split(lattice.nodes(list(chain.from_iterable(split))), np.cumsum(list(map(len, split)))[:-1])
                 rows = []
-                for (doc_id, _), words in zip(part, split, strict=True):
+                for (doc_id, _), words in zip(part, nodes, strict=True):
                     random = np.random.Generator(np.random.SFC64([seed, (doc_id or 0) % 2**64]))
-                    rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample_words(words, count, random))]
+                    rows += [(doc_id, i + 1, *x) for i, x in enumerate(lattice.sample_nodes(words, count, random))]
                 yield dict(zip(names, zip(*rows, strict=True), strict=True))
 
     return map_columns(text_of(docs, F.col("doc_id").cast("long").alias("doc_id")), SCHEMA, task)

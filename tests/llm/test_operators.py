@@ -296,3 +296,12 @@ def test_subword_lattice_keeps_its_room_when_it_forgets_words():
     assert len(lattice.ends) == room > 1 << 16
     after = lattice.sample_words(text.split(" "), 2, np.random.default_rng(1))
     assert [(log, chance, list(pieces)) for log, chance, pieces in after] == [(log, chance, list(pieces)) for log, chance, pieces in before]
+
+
+def test_every_step_to_a_piece_is_found_and_no_other():
+    with open(tokenizer_file(subword_sampling.VOCABULARY), "rb") as f:
+        vocabulary = subword_sampling.Vocabulary(f.read())
+    steps = vocabulary.steps[:-1]
+    assert vocabulary.find(steps).tolist() == list(range(len(steps)))
+    other = np.setdiff1d(steps + 1, steps)
+    assert set(vocabulary.find(other).tolist()) == {len(steps)}
