@@ -33,19 +33,21 @@ SUMMARIES = {
 INPUTS = (tables.LOG_LINES, tables.DB_CHANGES, tables.CATALOG_CHANGES, tables.RULE_CHANGES)
 
 
-def stored(spark: SparkSession, data_dir: str, name: str, day: str | None = None) -> DataFrame:
+def stored(spark: SparkSession, data_dir: str, name: str, day: str | None = None,
+           sources: sm.Sources | None = None) -> DataFrame:
     """A stored summary, or one day of it; it is built if the input tables are new or have changed."""
     use_utc(spark)
     version = version_of(spark, [tables.table_path(data_dir, t) for t in INPUTS])
     store = SummaryTables(spark, os.path.join(shared_dir(spark), f"summaries-{version}"))
     if not store.has(name):
-        store.replace_days(name, SUMMARIES[name](spark, data_dir))
+        store.replace_days(name, SUMMARIES[name](spark, data_dir, sources))
     return store.read(name, day)
 
 
 def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All panels of the dashboard for every day, from the stored summaries."""
-    return daily_panels(*[stored(spark, data_dir, name) for name in SUMMARIES])
+    sources = sm.Sources(spark, data_dir)  # read once for all summaries that aren't stored yet
+    return daily_panels(*[stored(spark, data_dir, name, sources=sources) for name in SUMMARIES])
 
 
 def gmv(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:

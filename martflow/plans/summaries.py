@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,28 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(log_jobs.events(spark, data_dir), "log-events")
 
 
+class Sources:
+    """What the summaries of one data folder are made from; each part is stored when first asked for.
+
+    Summaries that are made together share it, so the log and the change feeds are read once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return stored_events(self.spark, self.data_dir)
+
+    @cached_property
+    def trade(self) -> trade_jobs.Trade:
+        return trade_jobs.trade(self.spark, self.data_dir)
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        return stage(trade_jobs.wide_orders(self.trade).select(*od.WIDE_COLUMNS), "order-wide")
+
+
 def _in_day(ts_ms: Column, day: str | None, after_ms: int = 0) -> Column:
     """Event times of one UTC day (plus ``after_ms`` beyond its end); everything when no day."""
     if day is None:
@@ -33,21 +56,22 @@ def _in_day(ts_ms: Column, day: str | None, after_ms: int = 0) -> Column:
     return (ts_ms >= F.lit(start)) & (ts_ms < F.lit(start + DAY_MS + after_ms))
 
 
-def visitor_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None) -> DataFrame:
+def visitor_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None,
+                    sources: Sources | None = None) -> DataFrame:
     """Visitor summary; with ``day``, only the windows starting on that day are computed.
 
     The flag repair still sees the whole log; the pages are then cut to the day (plus
     the bounce timeout, so a follow-up just after midnight still rescues an entry).
     """
-    pages = lg.page_log(stored_events(spark, data_dir))
+    pages = lg.page_log((sources or Sources(spark, data_dir)).events)
     pages = pages.filter(_in_day(F.col("ts"), day, vs.BOUNCE_TIMEOUT_MS))
     measures = st.visitor_measures(pages, vs.unique_visitors(pages), vs.bounces(pages))
     return st.visitor_stats(measures.filter(_in_day(F.col("ts"), day)), size)
 
 
-def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_stats(spark: SparkSession, data_dir: str, sources: Sources | None = None) -> DataFrame:
     """Ten-second visitor summary per app version, channel, area and new flag."""
-    return visitor_summary(spark, data_dir, TEN_SECONDS)
+    return visitor_summary(spark, data_dir, TEN_SECONDS, sources=sources)
 
 
 def visitor_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +79,11 @@ def visitor_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_summary(spark, data_dir, ONE_DAY)
 
 
-def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None) -> DataFrame:
+def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | None = None,
+                    sources: Sources | None = None) -> DataFrame:
     """Product summary; ``day`` keeps the windows starting on that day."""
-    t = trade_jobs.trade(spark, data_dir)
-    events = stored_events(spark, data_dir)
-    wide = stage(trade_jobs.wide_orders(t).select(*od.WIDE_COLUMNS), "order-wide")
+    sources = sources or Sources(spark, data_dir)
+    t, events, wide = sources.trade, sources.events, sources.wide
     payments = od.payment_wide(t.payments, wide)
     measures = st.product_measures(
         lg.display_log(events),
@@ -75,9 +99,9 @@ def product_summary(spark: SparkSession, data_dir: str, size: str, day: str | No
     return st.enrich_products(st.product_stats(measures, size), od.products(t.state))
 
 
-def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_stats(spark: SparkSession, data_dir: str, sources: Sources | None = None) -> DataFrame:
     """Ten-second product summary per sku, with product names looked up after aggregation."""
-    return product_summary(spark, data_dir, TEN_SECONDS)
+    return product_summary(spark, data_dir, TEN_SECONDS, sources=sources)
 
 
 def product_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +122,9 @@ def province_summary(spark: SparkSession, data_dir: str, size: str = TEN_SECONDS
     return st.province_stats(wide.filter(_in_day(F.unix_millis("create_time"), day)), size)
 
 
-def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_stats(spark: SparkSession, data_dir: str, sources: Sources | None = None) -> DataFrame:
     """Ten-second order summary per province: lines and the orders' amounts."""
-    return st.province_stats(wide_rows(spark, data_dir))
+    return st.province_stats(sources.wide if sources else wide_rows(spark, data_dir))
 
 
 def province_stats_line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +138,15 @@ def province_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.province_stats(wide_rows(spark, data_dir), size=ONE_DAY).drop("ts")
 
 
-def search_words(spark: SparkSession, data_dir: str, dictionary=None, day: str | None = None) -> DataFrame:
-    pages = log_jobs.pages(spark, data_dir)
+def search_words(spark: SparkSession, data_dir: str, dictionary=None, day: str | None = None,
+                 sources: Sources | None = None) -> DataFrame:
+    pages = lg.page_log(sources.events) if sources else log_jobs.pages(spark, data_dir)
     return st.search_words(pages.filter(_in_day(F.floor(F.col("ts") / 1000) * 1000, day)), dictionary)
 
 
-def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_stats(spark: SparkSession, data_dir: str, sources: Sources | None = None) -> DataFrame:
     """Ten-second counts of the words typed into search."""
-    return st.keyword_stats(search_words(spark, data_dir))
+    return st.keyword_stats(search_words(spark, data_dir, sources=sources))
 
 
 def keyword_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import stats
+from martflow.operators import changes, stats
 from martflow.plans import dashboard as jobs
+from martflow.sources import tables
 from martflow.sources.summary_tables import SummaryTables
 from tests.conftest import assert_same, duck
 
@@ -52,6 +53,17 @@ def test_sales_come_from_the_whole_product_summary_built_once(spark, tmp_path, s
     assert len(sources) == 1 and all(part is not None for part in sources[0])
 
 
+def test_all_panels_read_the_log_and_the_changes_once(spark, tmp_path, sf_dir, monkeypatch):
+    for name in ("log_lines", "db_changes", "catalog_changes", "rule_changes"):  # new files, so nothing is stored for them
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").limit(2000).write.parquet(f"{tmp_path}/{name}.parquet")
+    read = []
+    for module, name in ((tables, "log_lines"), (changes, "capture_changes")):
+        made = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, made=made, name=name: read.append(name) or made(*a))
+    jobs.daily_dashboard(spark, str(tmp_path))
+    assert sorted(read) == ["capture_changes", "log_lines"]
+
+
 def test_one_day_reads_the_files_of_that_day_only(spark, sf_dir):
     day = jobs.stored(spark, sf_dir, "visitor_stats", jobs.DAY)
     files = [r[0] for r in day.select(F.input_file_name()).distinct().collect()]
